@@ -62,3 +62,8 @@ RECOMMENDATIONS = T.StructType([
     T.StructField("prediction", T.DoubleType()),
     T.StructField("n_ratings", T.LongType()),
 ])
+
+
+def extended(schema: T.StructType, **extra: T.DataType) -> T.StructType:
+    """A copy of ``schema`` with extra fields appended (the original is left as is)."""
+    return T.StructType(list(schema.fields) + [T.StructField(n, t) for n, t in extra.items()])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # scratch folder plays that part.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelstat-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise ValueError("spark.checkpoint.dir is not set; name a shared folder for job state")
 
 
