@@ -84,6 +84,16 @@ def epoch_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(ts / 86400).cast("int"))
 
 
+def id_in_range(text: Column, low: int, high: int) -> Column:
+    """Value of an all-ASCII-digit string when it lies in [low, high], else null.
+
+    At most ten significant digits pass the pattern, so the cast never
+    overflows; the range check reads the cast value once.
+    """
+    value = F.when(text.rlike(r"^0*[0-9]{1,10}$"), text.cast("bigint"))
+    return F.when(value.between(low, high), value)
+
+
 def digits_in_range(text: Column, low: int, high: int) -> Column:
     """Value of an all-ASCII-digit string when it lies in [low, high], else null."""
     stripped = F.regexp_replace(text, r"^0+(?=[0-9])", "")

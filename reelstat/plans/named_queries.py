@@ -62,8 +62,8 @@ def run_named_queries(spark: SparkSession, movies: DataFrame, ratings: DataFrame
         except Exception as exc:
             log.error("named query %s failed: %s", name, exc)
             failures[name] = str(exc)
-    union = written[0]
-    for df in written[1:]:
+    union = spark.createDataFrame([], "query string, title string, rating double")
+    for df in written:
         union = union.unionByName(df)
     return union, failures
 

@@ -154,3 +154,46 @@ def parse_movies_unquoted(rows):
             continue
         out.append((int(f[0].strip(" ")), f[1], f[2], path, n))
     return out
+
+
+def external_rows(rows):
+    """Positional reading of raw ratings files: header line skipped, blank lines dropped."""
+    def as_int(s):
+        s = s.strip(" ")
+        if re.fullmatch(r"-?[0-9]+", s) and -2**31 <= int(s) < 2**31:
+            return int(s)
+        return None
+
+    def as_float(s):
+        s = s.strip(" ")
+        return float(s) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", s) else None
+
+    out = []
+    for path, lines in files_of(rows).items():
+        for n, line in lines.items():
+            text = strip_cr(line)
+            if n == 1 or text.strip() == "":
+                continue
+            f = text.split(",") + [None] * 4
+            conv = [as_int(f[0]) if f[0] is not None else None,
+                    as_int(f[1]) if f[1] is not None else None,
+                    as_float(f[2]) if f[2] is not None else None,
+                    as_int(f[3]) if f[3] is not None else None]
+            out.append(tuple(conv))
+    return out
+
+
+def merged_layouts(rows, columns):
+    out = []
+    for path, n, text, header in data_lines(rows):
+        names = [x.strip(" ") for x in header.split(",")]
+        fields = [x.strip(" ") for x in text.split(",")]
+        vals = []
+        for c in columns:
+            v = None
+            if c in names:
+                i = names.index(c)
+                v = fields[i] if i < len(fields) else None
+            vals.append(v if v else None)
+        out.append(tuple(vals) + (day_of(path), path, n))
+    return out
