@@ -226,9 +226,13 @@ FROM ratings WHERE ts IS NOT NULL GROUP BY 1
 
 
 def movies_without_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Catalogue movies with no ratings row at all (a null rating still counts)."""
-    return movies.join(ratings.select("movie_id"), "movie_id", "left_anti").select(
-        "movie_id", "title", "genres")
+    """Catalogue movies with no ratings row at all (a null rating still counts).
+
+    The ratings are first reduced to their distinct movie ids (map-side), so
+    the anti-join's build side is bounded by the number of movies.
+    """
+    rated = ratings.select("movie_id").distinct()
+    return movies.join(rated, "movie_id", "left_anti").select("movie_id", "title", "genres")
 
 
 MOVIES_WITHOUT_RATINGS_SQL = """
