@@ -180,3 +180,29 @@ def cold_start_top25(spark: SparkSession, tables_dir: str, k: int = 25, min_supp
 def profile_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.profile_coverage(read_profiles(spark, tables_dir), read_movies(spark, tables_dir),
                                       read_ratings(spark, tables_dir))
+
+
+def run_genre_top(spark: SparkSession, ratings_path: str, movies_path: str, n_partitions: int | None = None,
+                  genre: str = "Mystery", k: int = 25, min_support: int = 1,
+                  out_path: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """The genre baseline as a job: typed scans of the two inputs, the top ``k`` titles.
+
+    ``n_partitions`` sets the shuffle partition count for the run; with
+    ``out_path`` the ranking is also written there as Parquet.
+    """
+    from reelstat import schemas
+
+    if n_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(n_partitions))
+
+    def read(path, schema):
+        if fmt == "csv":
+            return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+        return spark.read.schema(schema).parquet(path)
+
+    ranked = genres.genre_top(read(ratings_path, schemas.RATINGS), read(movies_path, schemas.MOVIES),
+                              genre, k, min_support)
+    if out_path:
+        ranked.write.mode("overwrite").parquet(out_path)
+        return spark.read.parquet(out_path)
+    return ranked
