@@ -2,9 +2,10 @@
 
 State lives in each query's checkpoint folder (below the shared folder), so
 a stopped query restarts where it left off.  Aggregates run in ``update``
-mode and each micro-batch's changed rows are merged into a versioned table;
-a replayed batch finds its own commit and is skipped, so no row is counted
-twice.  Every job here runs to the end of the available input
+mode; each micro-batch appends only its changed rows to a change-log table
+(merged on read, newest batch per key), and a replayed batch overwrites its
+own partition, so no row is counted twice and a batch's write costs the
+size of the batch.  Every job here runs to the end of the available input
 (``availableNow``) and returns the sink as a batch DataFrame; the same
 functions serve a continuously running query with another trigger.
 """
@@ -22,7 +23,7 @@ from reelstat.functions.columns import epoch_day
 from reelstat.operators.ranking import top_k
 from reelstat.operators.stats import version_order
 from reelstat.sources import rating_exports
-from reelstat.sources.staging import VersionedTable
+from reelstat.sources.staging import ChangeLogTable, VersionedTable
 
 
 def exact_glob(path: str) -> str:
@@ -42,22 +43,15 @@ def ratings_stream(spark: SparkSession, path: str, files_per_trigger: int | None
     return reader.parquet(exact_glob(path))
 
 
-def merge_updates(table: VersionedTable, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: replace the rows of updated keys and commit a new version.
+def merge_updates(table: ChangeLogTable) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink for update-mode aggregates: append the batch's changed rows.
 
-    The commit note carries the batch id; a batch replayed after a failure
-    finds it and writes nothing.
+    Update mode emits the full current value of every changed key, so the
+    newest batch holding a key is its current row; a replayed batch
+    overwrites its own partition.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        note = f"batch:{batch_id}"
-        if table.has_commit(note):
-            return
-        if table.current_version() is None:
-            merged = batch
-        else:
-            current = table.read()
-            merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        table.commit(merged, note=note)
+        table.write_batch(batch, batch_id)
     return sink
 
 
@@ -82,8 +76,8 @@ def running_rating_counts(spark: SparkSession, source: str, out_root: str,
     """Per-movie ratings rows, kept current as rows arrive."""
     counts = ratings_stream(spark, source, files_per_trigger).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"))
-    table = VersionedTable(spark, f"{out_root}/table")
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge_updates(table, ["movie_id"])),
+    table = ChangeLogTable(spark, f"{out_root}/table", ["movie_id"])
+    _run(counts.writeStream.outputMode("update").foreachBatch(merge_updates(table)),
          f"{out_root}/checkpoint")
     return table.read().select("movie_id", "n_ratings")
 
@@ -95,8 +89,8 @@ def running_latest_ratings(spark: SparkSession, source: str, out_root: str,
     latest = ratings_stream(spark, source, files_per_trigger).groupBy("user_id", "movie_id").agg(
         F.max(F.struct(version_order("ts", "rating").alias("key"), "rating", "ts")).alias("v"))
     rows = latest.select("user_id", "movie_id", F.col("v.rating").alias("rating"), F.col("v.ts").alias("ts"))
-    table = VersionedTable(spark, f"{out_root}/table")
-    _run(rows.writeStream.outputMode("update").foreachBatch(merge_updates(table, ["user_id", "movie_id"])),
+    table = ChangeLogTable(spark, f"{out_root}/table", ["user_id", "movie_id"])
+    _run(rows.writeStream.outputMode("update").foreachBatch(merge_updates(table)),
          f"{out_root}/checkpoint")
     return table.read().select("user_id", "movie_id", "rating", "ts")
 
@@ -109,8 +103,8 @@ def running_daily_movie_counts(spark: SparkSession, source: str, out_root: str,
     daily = dated.groupBy("day", "movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("n_rated"))
-    table = VersionedTable(spark, f"{out_root}/table")
-    _run(daily.writeStream.outputMode("update").foreachBatch(merge_updates(table, ["day", "movie_id"])),
+    table = ChangeLogTable(spark, f"{out_root}/table", ["day", "movie_id"])
+    _run(daily.writeStream.outputMode("update").foreachBatch(merge_updates(table)),
          f"{out_root}/checkpoint")
     return table.read().select("day", "movie_id", "n",
                                (F.col("rating_sum") / F.col("n_rated")).alias("avg_rating"))

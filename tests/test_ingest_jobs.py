@@ -27,9 +27,10 @@ def _norm(rows):
                          (x.isoformat() if hasattr(x, "isoformat") else x) for x in r) for r in rows)
 
 
-def test_external_table_reads_files_by_position(spark, small_dir):
+@pytest.mark.parametrize("lines_per_part", [1_000_000, 7])
+def test_external_table_reads_files_by_position(spark, small_dir, lines_per_part):
     root = tempfile.mkdtemp(prefix="files-") + "/ratings"
-    write_export_files(read_rating_lines(spark, small_dir), root)
+    write_export_files(read_rating_lines(spark, small_dir), root, lines_per_part=lines_per_part)
     got = ingest.external_ratings_table(spark, root, name="test_incoming_ratings")
     assert [f.dataType.simpleString() for f in got.schema.fields] == ["int", "int", "float", "int"]
     assert _norm(got.collect()) == _norm(ref.external_rows(_rows(small_dir, "rating_lines")))
