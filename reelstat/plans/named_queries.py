@@ -1,8 +1,8 @@
 """Run the seven named catalogue queries as a batch.
 
-The catalogue and ratings are staged as named Parquet tables; each query's
-SQL runs against them and its result is written, with a header, to its own
-folder.  An output folder inside an input table's location is refused (a
+The catalogue and ratings are declared as named tables over their own
+files (or staged from DataFrames); each query's SQL runs against them and
+its result is written, with a header, to its own folder.  An output folder inside an input table's location is refused (a
 later scan of that table would read the results as input).  One failing
 query is reported and does not stop the others.
 """
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from reelstat.operators.search import NAMED_QUERIES, named_query_sql
 from reelstat.session import fresh_work_dir
-from reelstat.sources.staging import inside, stage_table
-from reelstat.sources.tables import read_movies, read_ratings
+from reelstat import schemas
+from reelstat.sources.staging import inside, register_table, stage_table
+from reelstat.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -43,14 +44,28 @@ def read_result(spark: SparkSession, out: str, name: str) -> DataFrame:
 
 def run_named_queries(spark: SparkSession, movies: DataFrame, ratings: DataFrame, stage_root: str,
                       out_root: str, names: list[str] | None = None) -> tuple[DataFrame, dict]:
-    """Stage both inputs, run each query and write it to ``out_root/<name>``.
+    """Stage both DataFrames as Parquet tables below ``stage_root`` and run the batch."""
+    movies_loc, ratings_loc = f"{stage_root}/movies", f"{stage_root}/ratings"
+    stage_table(spark, movies, "staged_movies", movies_loc)
+    stage_table(spark, ratings, "staged_ratings", ratings_loc)
+    return run_on_tables(spark, movies_loc, ratings_loc, out_root, names)
+
+
+def run_on_locations(spark: SparkSession, movies_loc: str, ratings_loc: str, out_root: str,
+                     names: list[str] | None = None) -> tuple[DataFrame, dict]:
+    """Declare tables over the inputs' own Parquet files (no copy) and run the batch."""
+    register_table(spark, "staged_movies", movies_loc, schema=schemas.MOVIES)
+    register_table(spark, "staged_ratings", ratings_loc, schema=schemas.RATINGS)
+    return run_on_tables(spark, movies_loc, ratings_loc, out_root, names)
+
+
+def run_on_tables(spark: SparkSession, movies_loc: str, ratings_loc: str, out_root: str,
+                  names: list[str] | None = None) -> tuple[DataFrame, dict]:
+    """Run each query on the declared tables and write it to ``out_root/<name>``.
 
     Returns the union of the written results (tagged by query, rating only
     for q7) and a dict of failures by query name.
     """
-    movies_loc, ratings_loc = f"{stage_root}/movies", f"{stage_root}/ratings"
-    stage_table(spark, movies, "staged_movies", movies_loc)
-    stage_table(spark, ratings, "staged_ratings", ratings_loc)
     failures: dict[str, str] = {}
     written = []
     for name in names or list(NAMED_QUERIES):
@@ -70,8 +85,8 @@ def run_named_queries(spark: SparkSession, movies: DataFrame, ratings: DataFrame
 
 def named_queries_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_work_dir(spark, "named_queries")
-    union, _ = run_named_queries(spark, read_movies(spark, tables_dir), read_ratings(spark, tables_dir),
-                                 f"{root}/stage", f"{root}/results")
+    union, _ = run_on_locations(spark, table_path(tables_dir, "movies"), table_path(tables_dir, "ratings"),
+                                f"{root}/results")
     return union
 
 

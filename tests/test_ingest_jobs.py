@@ -135,3 +135,15 @@ def test_catalogue_quarantine_reasons(spark, odd_dir):
     got = catalogue_exports.movies_quarantine(read_movie_lines(spark, odd_dir)).collect()
     _, bad = ref.parse_movies(_rows(odd_dir, "movie_lines"))
     assert Counter(tuple(r) for r in got) == Counter(bad)
+
+
+def test_named_batch_over_existing_files(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="named-")
+    union, failures = named_queries.run_on_locations(
+        spark, f"{small_dir}/movies.parquet", f"{small_dir}/ratings.parquet", out)
+    assert failures == {}
+    assert_same_rows(union, small_dir, named_queries.NAMED_QUERIES_BATCH_SQL)
+    _, failures = named_queries.run_on_locations(
+        spark, f"{small_dir}/movies.parquet", f"{small_dir}/ratings.parquet",
+        f"{small_dir}/ratings.parquet/results", names=["q4"])
+    assert set(failures) == {"q4"} and "inside input" in failures["q4"]
