@@ -10,6 +10,7 @@ query is reported and does not stop the others.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,20 +47,22 @@ def run_named_queries(spark: SparkSession, movies: DataFrame, ratings: DataFrame
                       out_root: str, names: list[str] | None = None) -> tuple[DataFrame, dict]:
     """Stage both DataFrames as Parquet tables below ``stage_root`` and run the batch."""
     movies_loc, ratings_loc = f"{stage_root}/movies", f"{stage_root}/ratings"
-    stage_table(spark, movies, "staged_movies", movies_loc)
-    stage_table(spark, ratings, "staged_ratings", ratings_loc)
-    return run_on_tables(spark, movies_loc, ratings_loc, out_root, names)
+    tag = uuid.uuid4().hex[:8]
+    stage_table(spark, movies, f"staged_movies_{tag}", movies_loc)
+    stage_table(spark, ratings, f"staged_ratings_{tag}", ratings_loc)
+    return run_on_tables(spark, tag, movies_loc, ratings_loc, out_root, names)
 
 
 def run_on_locations(spark: SparkSession, movies_loc: str, ratings_loc: str, out_root: str,
                      names: list[str] | None = None) -> tuple[DataFrame, dict]:
     """Declare tables over the inputs' own Parquet files (no copy) and run the batch."""
-    register_table(spark, "staged_movies", movies_loc, schema=schemas.MOVIES)
-    register_table(spark, "staged_ratings", ratings_loc, schema=schemas.RATINGS)
-    return run_on_tables(spark, movies_loc, ratings_loc, out_root, names)
+    tag = uuid.uuid4().hex[:8]
+    register_table(spark, f"staged_movies_{tag}", movies_loc, schema=schemas.MOVIES)
+    register_table(spark, f"staged_ratings_{tag}", ratings_loc, schema=schemas.RATINGS)
+    return run_on_tables(spark, tag, movies_loc, ratings_loc, out_root, names)
 
 
-def run_on_tables(spark: SparkSession, movies_loc: str, ratings_loc: str, out_root: str,
+def run_on_tables(spark: SparkSession, tag: str, movies_loc: str, ratings_loc: str, out_root: str,
                   names: list[str] | None = None) -> tuple[DataFrame, dict]:
     """Run each query on the declared tables and write it to ``out_root/<name>``.
 
@@ -71,7 +74,8 @@ def run_on_tables(spark: SparkSession, movies_loc: str, ratings_loc: str, out_ro
     for name in names or list(NAMED_QUERIES):
         out = f"{out_root}/{name}"
         try:
-            result = spark.sql(named_query_sql(name, movies="staged_movies", ratings="staged_ratings"))
+            result = spark.sql(named_query_sql(name, movies=f"staged_movies_{tag}",
+                                               ratings=f"staged_ratings_{tag}"))
             write_result(result, out, [movies_loc, ratings_loc])
             written.append(read_result(spark, out, name))
         except Exception as exc:
