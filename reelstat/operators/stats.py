@@ -108,13 +108,24 @@ def version_order(*cols):
     return F.struct(*fields)
 
 
+_NO_TIME = -(2 ** 63)
+
+
 def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
-    """Current rating of each (user, movie): greatest ts, then non-null, then higher rating."""
-    latest = ratings.groupBy("user_id", "movie_id").agg(
-        F.max(F.struct(version_order("ts", "rating").alias("key"),
-                       F.col("rating"), F.col("ts"))).alias("v"))
-    return latest.select("user_id", "movie_id", F.col("v.rating").alias("rating"),
-                         F.col("v.ts").alias("ts"))
+    """Current rating of each (user, movie): greatest ts, then non-null, then higher rating.
+
+    Two hash aggregations instead of one sort-based maximum over a struct:
+    the first keeps the highest non-null rating per (pair, ts) (``max``
+    ignores nulls, so a rating beats a null at the same time); the second
+    takes, per pair, the rating at the greatest ts, a null ts ranking lowest.
+    Both reduce map-side before their shuffles.
+    """
+    t = F.coalesce(F.col("ts"), F.lit(_NO_TIME))
+    per_time = ratings.groupBy("user_id", "movie_id", t.alias("_t")).agg(F.max("rating").alias("rating"))
+    best = per_time.groupBy("user_id", "movie_id").agg(
+        F.max_by("rating", "_t").alias("rating"), F.max("_t").alias("_t"))
+    return best.select("user_id", "movie_id", "rating",
+                       F.when(F.col("_t") != _NO_TIME, F.col("_t")).alias("ts"))
 
 
 LATEST_RATING_PER_PAIR_SQL = """
