@@ -94,19 +94,6 @@ def id_in_range(text: Column, low: int, high: int) -> Column:
     return F.when(value.between(low, high), value)
 
 
-def digits_in_range(text: Column, low: int, high: int) -> Column:
-    """Value of an all-ASCII-digit string when it lies in [low, high], else null."""
-    stripped = F.regexp_replace(text, r"^0+(?=[0-9])", "")
-    ok = text.rlike(r"^[0-9]+$") & (F.length(stripped) <= 10)
-    value = F.when(ok, stripped.try_cast("bigint"))
-    return F.when((value >= low) & (value <= high), value)
-
-
-def plain_decimal(text: Column) -> Column:
-    """Value of a plain decimal string (digits with an optional fraction), else null."""
-    return F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?$"), text.try_cast("decimal(38,10)"))
-
-
 def int32_or_null(text: Column) -> Column:
     """An optional minus and digits that fit a 32-bit int, else null."""
     ok = text.rlike(r"^-?[0-9]+$") & (F.length(F.regexp_replace(text, r"^-?0+(?=[0-9])", "")) <= 11)

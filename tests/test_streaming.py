@@ -27,7 +27,7 @@ def _split_into_files(src: str, folder: str, parts: int):
     return paths
 
 
-def _feed(stage, paths, upto):
+def _feed(paths, upto):
     for path, chunk in paths[:upto]:
         pq.write_table(chunk, path)
 
@@ -39,9 +39,9 @@ def ratings_feed(small_dir):
 
 
 def _run_twice(job, folder, paths, out_root, **kwargs):
-    _feed(None, paths, 2)
+    _feed(paths, 2)
     job(source=folder, out_root=out_root, files_per_trigger=1, **kwargs)
-    _feed(None, paths, 3)
+    _feed(paths, 3)
     return job(source=folder, out_root=out_root, files_per_trigger=1, **kwargs)
 
 
@@ -87,7 +87,7 @@ def test_running_genre_top(spark, small_dir, ratings_feed):
 
 def test_watermark_drops_only_late_rows(spark, ratings_feed):
     folder, paths = ratings_feed
-    _feed(None, paths, 3)
+    _feed(paths, 3)
     out = tempfile.mkdtemp(prefix="stream-")
     got = rs.watermarked_hourly_counts(spark, folder, out, delay="1 day", files_per_trigger=1)
     rows = got.collect()
