@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 2_000_000
+# About 20 MB for one-row-per-file header tables.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
