@@ -14,7 +14,7 @@ from reelstat.plans import ingest, named_queries
 from reelstat.sources import catalogue_exports, rating_exports
 from reelstat.sources.staging import VersionedTable, write_export_files
 from reelstat.sources.tables import read_movie_lines, read_movies, read_rating_lines, read_ratings
-from tests import export_reference as ref
+from tests import export_rules as rules
 from tests.conftest import assert_same_rows, spark_rows
 
 
@@ -33,7 +33,7 @@ def test_external_table_reads_files_by_position(spark, small_dir, lines_per_part
     write_export_files(read_rating_lines(spark, small_dir), root, lines_per_part=lines_per_part)
     got = ingest.external_ratings_table(spark, root, name="test_incoming_ratings")
     assert [f.dataType.simpleString() for f in got.schema.fields] == ["int", "int", "float", "int"]
-    assert _norm(got.collect()) == _norm(ref.external_rows(_rows(small_dir, "rating_lines")))
+    assert _norm(got.collect()) == _norm(rules.external_rows(_rows(small_dir, "rating_lines")))
 
 
 def test_schema_merge_by_name(spark, odd_dir):
@@ -41,7 +41,7 @@ def test_schema_merge_by_name(spark, odd_dir):
     cols = rating_exports.discovered_columns(lines)
     assert cols[:5] == ["userId", "movieId", "rating", "timestamp", "source"]
     got = rating_exports.schema_discovery_merge(lines, cols)
-    assert _norm(got.collect()) == _norm(ref.merged_layouts(_rows(odd_dir, "rating_lines"), cols))
+    assert _norm(got.collect()) == _norm(rules.merged_layouts(_rows(odd_dir, "rating_lines"), cols))
 
 
 def _latest(versions):
@@ -62,7 +62,7 @@ def test_ratings_upsert_and_rerun(spark, small_dir):
     merged = ingest.upsert_ratings(spark, table, lines)
     history = [(r["user_id"], r["movie_id"], r["rating"], r["ts"], 0, None, None)
                for r in pq.read_table(f"{small_dir}/ratings.parquet").to_pylist() if r["rating"] is not None]
-    valid, _ = ref.parse_ratings(_rows(small_dir, "rating_lines"))
+    valid, _ = rules.parse_ratings(_rows(small_dir, "rating_lines"))
     incoming = [(v[0], v[1], v[2], v[3], 1, v[6], v[7]) for v in valid]
     want = _latest(history + incoming)
     assert _norm(merged.collect()) == _norm(want)
@@ -77,7 +77,7 @@ def test_movies_upsert_and_rerun(spark, odd_dir):
     merged = ingest.upsert_movies(spark, table, lines)
     want = {r["movie_id"]: (r["movie_id"], r["title"], r["genres"])
             for r in pq.read_table(f"{odd_dir}/movies.parquet").to_pylist()}
-    valid, _ = ref.parse_movies(_rows(odd_dir, "movie_lines"))
+    valid, _ = rules.parse_movies(_rows(odd_dir, "movie_lines"))
     for v in sorted(valid, key=lambda v: (v[3], v[4])):
         want[v[0]] = (v[0], v[1], v[2])
     assert Counter(spark_rows(merged)) == Counter(want.values())
@@ -133,7 +133,7 @@ def test_named_batch_matches_sql_and_guards_outputs(spark, small_dir):
 
 def test_catalogue_quarantine_reasons(spark, odd_dir):
     got = catalogue_exports.movies_quarantine(read_movie_lines(spark, odd_dir)).collect()
-    _, bad = ref.parse_movies(_rows(odd_dir, "movie_lines"))
+    _, bad = rules.parse_movies(_rows(odd_dir, "movie_lines"))
     assert Counter(tuple(r) for r in got) == Counter(bad)
 
 
