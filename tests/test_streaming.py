@@ -115,3 +115,20 @@ def test_stream_ingest_matches_batch(spark, small_dir):
     assert Counter(spark_rows(got)) == Counter(spark_rows(rating_exports.ratings_csv_ingest(lines)))
     assert Counter(spark_rows(rs.read_stream_quarantine(spark, out))) == Counter(
         spark_rows(rating_exports.ratings_quarantine(lines)))
+
+
+def test_change_log_compaction_keeps_result(spark, small_dir, ratings_feed):
+    folder, paths = ratings_feed
+    out = tempfile.mkdtemp(prefix="stream-")
+    _feed(paths, 2)
+    rs.running_latest_ratings(spark, folder, out, files_per_trigger=1)
+    from reelstat.sources.staging import ChangeLogTable
+    table = ChangeLogTable(spark, f"{out}/table", ["user_id", "movie_id"])
+    assert table.compact() is not None
+    _feed(paths, 3)
+    got = rs.running_latest_ratings(spark, folder, out, files_per_trigger=1)
+    want = stats.latest_rating_per_pair(read_ratings(spark, small_dir))
+    assert Counter(spark_rows(got)) == Counter(spark_rows(want))
+    table.compact()
+    assert Counter(spark_rows(table.read().select("user_id", "movie_id", "rating", "ts"))) == Counter(
+        spark_rows(want))
