@@ -47,6 +47,10 @@ def train(train_rows: DataFrame, rank: int = 20, iterations: int = 10, reg: floa
     rows = train_rows.select(F.col("user_id").cast("int").alias("user"),
                              F.col("movie_id").cast("int").alias("item"),
                              F.col("rating").cast("float").alias("rating"))
+    # A narrow input (a few large files) would leave most cores idle while the
+    # solver hashes rows into blocks; spread it to at least one partition per block.
+    if rows.rdd.getNumPartitions() < blocks:
+        rows = rows.repartition(blocks)
     return als.fit(rows)
 
 
