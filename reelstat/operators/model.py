@@ -102,7 +102,8 @@ def profile_eval_pairs(model: ALSModel, test_rows: DataFrame) -> DataFrame:
 
 
 def save_model(model: ALSModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save to a new folder (an existing one is refused)."""
+    model.write().save(path)
 
 
 def load_model(path: str) -> ALSModel:

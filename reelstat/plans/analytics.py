@@ -188,7 +188,7 @@ def run_genre_top(spark: SparkSession, ratings_path: str, movies_path: str, n_pa
     """The genre baseline as a job: typed scans of the two inputs, the top ``k`` titles.
 
     ``n_partitions`` sets the shuffle partition count for the run; with
-    ``out_path`` the ranking is also written there as Parquet.
+    ``out_path`` (a new folder) the ranking is also written there as Parquet.
     """
     from reelstat import schemas
 
@@ -203,6 +203,6 @@ def run_genre_top(spark: SparkSession, ratings_path: str, movies_path: str, n_pa
     ranked = genres.genre_top(read(ratings_path, schemas.RATINGS), read(movies_path, schemas.MOVIES),
                               genre, k, min_support)
     if out_path:
-        ranked.write.mode("overwrite").parquet(out_path)
+        ranked.write.parquet(out_path)
         return spark.read.parquet(out_path)
     return ranked

@@ -28,11 +28,11 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
 
 
 def write_result(df: DataFrame, out: str, inputs: list[str]) -> None:
-    """Write a query result as CSV with a header, refusing locations inside an input."""
+    """Write a query result as CSV with a header to a new folder, refusing locations inside an input."""
     for location in inputs:
         if inside(out, location):
             raise ValueError(f"output {out} lies inside input table location {location}")
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
+    df.write.options(**CSV_OPTIONS).csv(out)
 
 
 def read_result(spark: SparkSession, out: str, name: str) -> DataFrame:

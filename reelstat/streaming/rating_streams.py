@@ -3,9 +3,9 @@
 State lives in each query's checkpoint folder (below the shared folder), so
 a stopped query restarts where it left off.  Aggregates run in ``update``
 mode; each micro-batch appends only its changed rows to a change-log table
-(merged on read, newest batch per key), and a replayed batch overwrites its
-own partition, so no row is counted twice and a batch's write costs the
-size of the batch.  Every job here runs to the end of the available input
+(merged on read, newest batch per key), and a replayed batch writes a new attempt of
+which readers take one, so no row is counted twice and a batch's write
+costs the size of the batch.  Every job here runs to the end of the available input
 (``availableNow``) and returns the sink as a batch DataFrame; the same
 functions serve a continuously running query with another trigger.
 """
@@ -16,14 +16,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelstat import schemas
 from reelstat.functions.columns import epoch_day
 from reelstat.operators.ranking import top_k
 from reelstat.operators.stats import version_order
 from reelstat.sources import rating_exports
-from reelstat.sources.staging import ChangeLogTable, VersionedTable
+from reelstat.sources.staging import BatchOutputs, ChangeLogTable, VersionedTable
 
 
 def exact_glob(path: str) -> str:
@@ -47,8 +46,8 @@ def merge_updates(table: ChangeLogTable) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink for update-mode aggregates: append the batch's changed rows.
 
     Update mode emits the full current value of every changed key, so the
-    newest batch holding a key is its current row; a replayed batch
-    overwrites its own partition.
+    newest batch holding a key is its current row; a replayed batch adds an
+    attempt of which readers take one.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)
@@ -154,37 +153,41 @@ def running_export_ingest(spark: SparkSession, source: str, out_root: str,
     """Parse export lines as they land; valid rows and quarantined lines go to two sinks.
 
     Whole export files arrive within one micro-batch, so each batch is parsed
-    with the batch parser.  Each batch writes its own ``batch`` partition by
-    dynamic overwrite, so a replayed batch replaces its output.
+    with the batch parser.  Each batch's outputs are written once to new
+    folders and recorded per batch id; a replayed batch adds an attempt and
+    readers take one attempt per batch.
     """
     reader = spark.readStream.schema(schemas.EXPORT_LINES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     lines = reader.parquet(exact_glob(source))
+    valid = BatchOutputs(spark, f"{out_root}/ratings")
+    quarantine = BatchOutputs(spark, f"{out_root}/quarantine")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = rating_exports.parse_rating_lines(batch).withColumn("batch", F.lit(batch_id))
-        (rating_exports.valid_ratings(parsed).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch", "day").parquet(f"{out_root}/ratings"))
-        (rating_exports.quarantined_ratings(parsed).withColumn("batch", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{out_root}/quarantine"))
+        parsed = rating_exports.parse_rating_lines(batch)
+        valid.write(rating_exports.valid_ratings(parsed), batch_id, partition_by=["day"])
+        quarantine.write(rating_exports.quarantined_ratings(parsed), batch_id)
 
     _run(lines.writeStream.foreachBatch(sink), f"{out_root}/checkpoint")
     return read_stream_ingest(spark, out_root)
 
 
 def read_stream_ingest(spark: SparkSession, out_root: str) -> DataFrame:
-    schema = schemas.extended(schemas.INGESTED_RATINGS, batch=T.LongType())
-    return spark.read.schema(schema).parquet(f"{out_root}/ratings").select(
-        "user_id", "movie_id", "rating", "ts", "source", "day", "path", "line_no")
+    schema = ("user_id bigint, movie_id bigint, rating double, ts bigint, source string, path string, "
+              "line_no bigint, day date")
+    rows = BatchOutputs(spark, f"{out_root}/ratings").read(schema)
+    if rows is None:
+        return spark.createDataFrame([], schemas.INGESTED_RATINGS)
+    return rows.select("user_id", "movie_id", "rating", "ts", "source", "day", "path", "line_no")
 
 
 def read_stream_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
-    schema = schemas.extended(schemas.QUARANTINE, batch=T.LongType())
-    return spark.read.schema(schema).parquet(f"{out_root}/quarantine").select(
-        "path", "line_no", "line", "reason")
+    schema = "path string, line_no bigint, line string, reason string"
+    rows = BatchOutputs(spark, f"{out_root}/quarantine").read(schema)
+    if rows is None:
+        return spark.createDataFrame([], schemas.QUARANTINE)
+    return rows.select("path", "line_no", "line", "reason")
 
 
 DAILY_MOVIE_COUNTS_SQL = """

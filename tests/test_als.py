@@ -11,6 +11,7 @@ from reelstat.functions.columns import dot
 from reelstat.operators import model as als
 from reelstat.plans import recommender
 from reelstat.session import fresh_work_dir
+from reelstat.sources.staging import CommitLog, VersionedTable
 from reelstat.sources.tables import read_movies, read_profiles, read_ratings
 
 
@@ -76,9 +77,30 @@ def test_restart_reuses_saved_model_and_is_idempotent(spark, small_dir):
     tables = [f"{small_dir}/{t}.parquet" for t in ("ratings", "movies", "profiles")]
     first = recommender.run_recommender(spark, *tables, out, resume=True)
     first_rows = sorted(first["recommendations"].collect())
-    stamp = spark.read.parquet(f"{out}/model/model/userFactors").inputFiles()
+    saved = CommitLog(spark, f"{out}/model/_complete").records().collect()
+    assert len(saved) == 1
     second = recommender.run_recommender(spark, *tables, out, resume=True)
     assert sorted(second["recommendations"].collect()) == first_rows
-    assert spark.read.parquet(f"{out}/model/model/userFactors").inputFiles() == stamp
-    from reelstat.sources.staging import VersionedTable
+    assert CommitLog(spark, f"{out}/model/_complete").records().collect() == saved
     assert VersionedTable(spark, f"{out}/recommendations").current_version() == 0
+    assert VersionedTable(spark, f"{out}/metrics").current_version() == 0
+
+
+def test_restart_after_stop_while_writing_recommendations(spark, small_dir, monkeypatch):
+    out = fresh_work_dir(spark, "restart-stop")
+    tables = [f"{small_dir}/{t}.parquet" for t in ("ratings", "movies", "profiles")]
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(recommender, "rank_for_profiles", stop)
+    with pytest.raises(RuntimeError):
+        recommender.run_recommender(spark, *tables, out, resume=True)
+    monkeypatch.undo()
+    trained = []
+    original = recommender.als.train
+    monkeypatch.setattr(recommender.als, "train", lambda *a, **k: trained.append(1) or original(*a, **k))
+    result = recommender.run_recommender(spark, *tables, out, resume=True)
+    assert trained == []
+    rows = result["recommendations"].collect()
+    assert rows and len({(r.user_id, r.rank) for r in rows}) == len(rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelstat.plans import ingest, named_queries
 from reelstat.sources import catalogue_exports, rating_exports
-from reelstat.sources.staging import VersionedTable, write_export_files
+from reelstat.sources.staging import BatchOutputs, VersionedTable, write_export_files
 from reelstat.sources.tables import read_movie_lines, read_movies, read_rating_lines, read_ratings
 from tests import export_rules as rules
 from tests.conftest import assert_same_rows, spark_rows
@@ -31,7 +31,7 @@ def _norm(rows):
 def test_external_table_reads_files_by_position(spark, small_dir, lines_per_part):
     root = tempfile.mkdtemp(prefix="files-") + "/ratings"
     write_export_files(read_rating_lines(spark, small_dir), root, lines_per_part=lines_per_part)
-    got = ingest.external_ratings_table(spark, root, name="test_incoming_ratings")
+    got = ingest.external_ratings_table(spark, root, name=f"test_incoming_ratings_{lines_per_part}")
     assert [f.dataType.simpleString() for f in got.schema.fields] == ["int", "int", "float", "int"]
     assert _norm(got.collect()) == _norm(rules.external_rows(_rows(small_dir, "rating_lines")))
 
@@ -84,35 +84,39 @@ def test_movies_upsert_and_rerun(spark, odd_dir):
     assert Counter(spark_rows(ingest.upsert_movies(spark, table, lines))) == Counter(want.values())
 
 
-@pytest.mark.parametrize("stops", [1, 2])
-def test_incremental_ingest_resumes_without_loss_or_repeats(spark, odd_dir, stops):
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_incremental_ingest_resumes_without_loss_or_repeats(spark, odd_dir, files_per_batch):
     lines = read_rating_lines(spark, odd_dir)
     out = tempfile.mkdtemp(prefix="ingest-")
     runs = 0
-    while ingest.ingest_ratings_incrementally(spark, lines, out, files_per_batch=stops, max_batches=1):
+    while ingest.ingest_ratings_incrementally(spark, lines, out, files_per_batch=files_per_batch,
+                                              max_batches=1):
         runs += 1
     assert runs > 1
-    # A batch redone after a stop between writing and recording changes nothing.
-    first = sorted(r[0] for r in lines.select("path").distinct().collect())[0]
-    redo = lines.where(F.col("path") == first)
-    ingest.ingest_ratings_incrementally(spark, redo, tempfile.mkdtemp(prefix="other-"))
     assert ingest.ingest_ratings_incrementally(spark, lines, out) == 0
     want = rating_exports.ratings_csv_ingest(lines)
     assert Counter(spark_rows(ingest.read_incremental(spark, out))) == Counter(spark_rows(want))
-    quarantine = spark.read.parquet(f"{out}/quarantine").select("path", "line_no", "line", "reason")
-    assert Counter(spark_rows(quarantine)) == Counter(spark_rows(rating_exports.ratings_quarantine(lines)))
+    assert Counter(spark_rows(ingest.read_incremental_quarantine(spark, out))) == Counter(
+        spark_rows(rating_exports.ratings_quarantine(lines)))
 
 
-def test_partial_batch_is_replaced_not_duplicated(spark, small_dir):
+def test_stop_between_write_and_record(spark, small_dir, monkeypatch):
     lines = read_rating_lines(spark, small_dir)
     out = tempfile.mkdtemp(prefix="ingest-")
     ingest.ingest_ratings_incrementally(spark, lines, out, files_per_batch=1, max_batches=1)
-    # Simulate a stop after the data of the next file was written but before it was recorded:
-    # the record is rolled back by writing the same batch again into a fresh record.
-    finished = spark.read.parquet(f"{out}/_finished").collect()
-    assert len(finished) == 1
-    ingest.ingest_ratings_incrementally(spark, lines, out, files_per_batch=2, max_batches=1)
-    ingest.ingest_ratings_incrementally(spark, lines, out)
+    # The next batch's rows are written, then the job stops before its record.
+    original = BatchOutputs.write
+
+    def stop(self, df, batch_id, partition_by=None, record=True):
+        if record:
+            raise RuntimeError("stopped")
+        return original(self, df, batch_id, partition_by, record)
+
+    monkeypatch.setattr(BatchOutputs, "write", stop)
+    with pytest.raises(RuntimeError):
+        ingest.ingest_ratings_incrementally(spark, lines, out, files_per_batch=1, max_batches=1)
+    monkeypatch.setattr(BatchOutputs, "write", original)
+    ingest.ingest_ratings_incrementally(spark, lines, out, files_per_batch=2)
     want = rating_exports.ratings_csv_ingest(lines)
     assert Counter(spark_rows(ingest.read_incremental(spark, out))) == Counter(spark_rows(want))
 
