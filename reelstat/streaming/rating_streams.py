@@ -63,6 +63,23 @@ def replace_snapshot(table: VersionedTable, shape: Callable[[DataFrame], DataFra
     return sink
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep large keyed state (one entry per rating pair) in RocksDB on local disk.
+
+    The default state store holds every key in executor memory.  A provider
+    the session already names is left alone; the choice is recorded in each
+    query's checkpoint, so a restarted query keeps the provider it began with.
+    """
+    if spark.conf.get(_STATE_PROVIDER, None) in (None, "",
+                                                 "org.apache.spark.sql.execution.streaming.state."
+                                                 "HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+
+
 def _run(query_writer, checkpoint: str) -> None:
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -84,7 +101,8 @@ def running_rating_counts(spark: SparkSession, source: str, out_root: str,
 def running_latest_ratings(spark: SparkSession, source: str, out_root: str,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Current rating per (user, movie) whatever the arrival order: greatest ts, then
-    non-null rating, then higher rating."""
+    non-null rating, then higher rating.  State is one entry per pair, kept in RocksDB."""
+    use_disk_backed_state(spark)
     latest = ratings_stream(spark, source, files_per_trigger).groupBy("user_id", "movie_id").agg(
         F.max(F.struct(version_order("ts", "rating").alias("key"), "rating", "ts")).alias("v"))
     rows = latest.select("user_id", "movie_id", F.col("v.rating").alias("rating"), F.col("v.ts").alias("ts"))
@@ -96,7 +114,11 @@ def running_latest_ratings(spark: SparkSession, source: str, out_root: str,
 
 def running_daily_movie_counts(spark: SparkSession, source: str, out_root: str,
                                files_per_trigger: int | None = None) -> DataFrame:
-    """Per UTC day of ``ts`` and movie: rows and mean rating; late rows update their day."""
+    """Per UTC day of ``ts`` and movie: rows and mean rating; late rows update their day.
+
+    Nothing is dropped, so state grows with days x movies; it is kept in RocksDB.
+    """
+    use_disk_backed_state(spark)
     dated = ratings_stream(spark, source, files_per_trigger).where(F.col("ts").isNotNull()).withColumn(
         "day", epoch_day(F.col("ts")))
     daily = dated.groupBy("day", "movie_id").agg(
