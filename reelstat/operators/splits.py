@@ -33,16 +33,35 @@ FROM ratings
 def split_profile(profiles: DataFrame, seed: int = 42, share: float = 0.5) -> DataFrame:
     """Split each user's profile rows exactly: the first ceil(share * n) in hash order train.
 
-    The per-user row count comes from a partial aggregate; the window only
-    numbers rows, with no whole-partition frame to buffer.
+    Rows are ordered by (h, movie_id, rating) with h the MD5 of
+    ``seed:user:movie``.  No user's rows are sorted in one task: rows are
+    counted per (user, first byte of h) with map-side partial counts; from at
+    most 256 cumulative counts per user the byte holding the user's cut is
+    found; rows in lower bytes train, rows in higher bytes test, and only the
+    rows of that one boundary byte (about 1/256 of a user's rows) are
+    numbered to place the cut exactly.
     """
     h = split_hash(seed, F.col("user_id"), F.col("movie_id"))
-    counts = profiles.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("user_id").orderBy(h, F.col("movie_id"), F.col("rating"))
-    numbered = profiles.withColumn("_rn", F.row_number().over(w)).join(counts, "user_id")
-    return numbered.select(
-        "user_id", "movie_id", "rating",
-        (F.col("_rn") <= F.ceil(F.lit(share) * F.col("_n"))).alias("is_train"))
+    keyed = profiles.withColumn("_h", h).withColumn("_b", F.substring("_h", 1, 2))
+    per_byte = keyed.groupBy("user_id", "_b").agg(F.count(F.lit(1)).alias("_nb"))
+    w_user = Window.partitionBy("user_id")
+    w_cum = w_user.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    cuts = (per_byte.withColumn("_n", F.sum("_nb").over(w_user))
+            .withColumn("_upto", F.sum("_nb").over(w_cum))
+            .withColumn("_k", F.ceil(F.lit(share) * F.col("_n")))
+            .withColumn("_before", F.col("_upto") - F.col("_nb"))
+            .where((F.col("_before") < F.col("_k")) & (F.col("_upto") >= F.col("_k")))
+            .select("user_id", F.col("_b").alias("_cut"), "_k", "_before"))
+    # Users whose cut is 0 rows (share * n == 0) have no boundary byte: all test.
+    flagged = keyed.join(cuts, "user_id", "left")
+    boundary = flagged.where(F.col("_b") == F.col("_cut"))
+    w_cut = Window.partitionBy("user_id").orderBy("_h", "movie_id", "rating")
+    boundary = boundary.withColumn(
+        "is_train", F.col("_before") + F.row_number().over(w_cut) <= F.col("_k"))
+    rest = flagged.where(F.col("_cut").isNull() | (F.col("_b") != F.col("_cut"))).withColumn(
+        "is_train", F.coalesce(F.col("_b") < F.col("_cut"), F.lit(False)))
+    cols = ["user_id", "movie_id", "rating", "is_train"]
+    return boundary.select(*cols).unionByName(rest.select(*cols))
 
 
 SPLIT_PROFILE_SQL = """

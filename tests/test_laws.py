@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -85,3 +85,24 @@ def test_genre_job_with_paths(spark, small_dir):
     want = analytics.genre_top25(spark, small_dir)
     assert sorted(spark_rows(got)) == sorted(spark_rows(want))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_profile_split_with_hot_user_matches_brute_force(spark):
+    import hashlib
+    import random
+    rnd = random.Random(3)
+    rows = [(1, m, float(rnd.randint(1, 10)) / 2) for m in range(1, 3001)]
+    rows += rows[:40]  # exact copies
+    rows += [(2, 7, 4.0), (2, 7, 3.0), (2, 9, 1.0), (3, 5, 2.5)]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    got = Counter((r.user_id, r.movie_id, r.rating, r.is_train) for r in splits.split_profile(df).collect())
+    want = Counter()
+    by_user = defaultdict(list)
+    for u, m, r in rows:
+        by_user[u].append((hashlib.md5(f"42:{u}:{m}".encode()).hexdigest(), m, r))
+    for u, items in by_user.items():
+        items.sort()
+        k = math.ceil(0.5 * len(items))
+        for i, (_, m, r) in enumerate(items):
+            want[(u, m, r, i < k)] += 1
+    assert got == want
