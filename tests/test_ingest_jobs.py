@@ -68,6 +68,13 @@ def test_ratings_upsert_and_rerun(spark, small_dir):
     assert _norm(merged.collect()) == _norm(want)
     again = ingest.upsert_ratings(spark, table, lines)
     assert _norm(again.collect()) == _norm(want)
+    # A later merge of only some files touches only their pairs.
+    first_file = sorted(r[0] for r in lines.select("path").distinct().collect())[0]
+    part = lines.where(F.col("path") == first_file)
+    third = ingest.upsert_ratings(spark, table, part)
+    part_valid = [(v[0], v[1], v[2], v[3], 1, v[6], v[7]) for v in valid if v[6] == first_file]
+    merged_rows = [(u, m, r, ts, 0, None, None) for u, m, r, ts in want]
+    assert _norm(third.collect()) == _norm(_latest(merged_rows + part_valid))
 
 
 def test_movies_upsert_and_rerun(spark, odd_dir):
