@@ -91,6 +91,7 @@ def test_profile_split_with_hot_user_matches_brute_force(spark):
     import hashlib
     import random
     rnd = random.Random(3)
+    # A made-up profile table: one user with thousands of stated ratings, a few small users.
     rows = [(1, m, float(rnd.randint(1, 10)) / 2) for m in range(1, 3001)]
     rows += rows[:40]  # exact copies
     rows += [(2, 7, 4.0), (2, 7, 3.0), (2, 9, 1.0), (3, 5, 2.5)]
