@@ -5,7 +5,8 @@ a stopped query restarts where it left off.  Aggregates run in ``update``
 mode; each micro-batch appends only its changed rows to a change-log table
 (merged on read, newest batch per key), and a replayed batch writes a new attempt of
 which readers take one, so no row is counted twice and a batch's write
-costs the size of the batch.  Every job here runs to the end of the available input
+costs the size of the batch.  When a run ends with ``compact_after`` or
+more batches since the last base, they are folded into a new base version.  Every job here runs to the end of the available input
 (``availableNow``) and returns the sink as a batch DataFrame; the same
 functions serve a continuously running query with another trigger.
 """
@@ -87,19 +88,25 @@ def _run(query_writer, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
+COMPACT_AFTER = 16
+
+
 def running_rating_counts(spark: SparkSession, source: str, out_root: str,
-                          files_per_trigger: int | None = None) -> DataFrame:
+                          files_per_trigger: int | None = None,
+                          compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Per-movie ratings rows, kept current as rows arrive."""
     counts = ratings_stream(spark, source, files_per_trigger).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"))
     table = ChangeLogTable(spark, f"{out_root}/table", ["movie_id"])
     _run(counts.writeStream.outputMode("update").foreachBatch(merge_updates(table)),
          f"{out_root}/checkpoint")
+    table.compact_if(compact_after)
     return table.read().select("movie_id", "n_ratings")
 
 
 def running_latest_ratings(spark: SparkSession, source: str, out_root: str,
-                           files_per_trigger: int | None = None) -> DataFrame:
+                           files_per_trigger: int | None = None,
+                           compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Current rating per (user, movie) whatever the arrival order: greatest ts, then
     non-null rating, then higher rating.  State is one entry per pair, kept in RocksDB."""
     use_disk_backed_state(spark)
@@ -109,11 +116,13 @@ def running_latest_ratings(spark: SparkSession, source: str, out_root: str,
     table = ChangeLogTable(spark, f"{out_root}/table", ["user_id", "movie_id"])
     _run(rows.writeStream.outputMode("update").foreachBatch(merge_updates(table)),
          f"{out_root}/checkpoint")
+    table.compact_if(compact_after)
     return table.read().select("user_id", "movie_id", "rating", "ts")
 
 
 def running_daily_movie_counts(spark: SparkSession, source: str, out_root: str,
-                               files_per_trigger: int | None = None) -> DataFrame:
+                               files_per_trigger: int | None = None,
+                               compact_after: int = COMPACT_AFTER) -> DataFrame:
     """Per UTC day of ``ts`` and movie: rows and mean rating; late rows update their day.
 
     Nothing is dropped, so state grows with days x movies; it is kept in RocksDB.
@@ -127,6 +136,7 @@ def running_daily_movie_counts(spark: SparkSession, source: str, out_root: str,
     table = ChangeLogTable(spark, f"{out_root}/table", ["day", "movie_id"])
     _run(daily.writeStream.outputMode("update").foreachBatch(merge_updates(table)),
          f"{out_root}/checkpoint")
+    table.compact_if(compact_after)
     return table.read().select("day", "movie_id", "n",
                                (F.col("rating_sum") / F.col("n_rated")).alias("avg_rating"))
 

@@ -132,3 +132,15 @@ def test_change_log_compaction_keeps_result(spark, small_dir, ratings_feed):
     table.compact()
     assert Counter(spark_rows(table.read().select("user_id", "movie_id", "rating", "ts"))) == Counter(
         spark_rows(want))
+
+
+def test_automatic_compaction_after_enough_batches(spark, small_dir, ratings_feed):
+    folder, paths = ratings_feed
+    _feed(paths, 3)
+    out = tempfile.mkdtemp(prefix="stream-")
+    got = rs.running_rating_counts(spark, folder, out, files_per_trigger=1, compact_after=2)
+    from reelstat.sources.staging import ChangeLogTable
+    table = ChangeLogTable(spark, f"{out}/table", ["movie_id"])
+    assert table.pending_batches() == 0
+    want = stats.rating_counts(read_ratings(spark, small_dir))
+    assert Counter(spark_rows(got)) == Counter(spark_rows(want))
