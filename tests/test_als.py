@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,3 +105,23 @@ def test_restart_after_stop_while_writing_recommendations(spark, small_dir, monk
     assert trained == []
     rows = result["recommendations"].collect()
     assert rows and len({(r.user_id, r.rank) for r in rows}) == len(rows)
+
+
+def test_job_reads_csv_inputs(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="csv-inputs-")
+    for name in ("ratings", "movies", "profiles"):
+        (spark.read.parquet(f"{small_dir}/{name}.parquet").coalesce(1).write
+         .option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{folder}/{name}"))
+    out = fresh_work_dir(spark, "csv-job")
+    result = recommender.run_recommender(spark, f"{folder}/ratings", f"{folder}/movies", f"{folder}/profiles",
+                                         out, n_partitions=4, fmt="csv")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    from_parquet = recommender.run_recommender(
+        spark, *[f"{small_dir}/{t}.parquet" for t in ("ratings", "movies", "profiles")],
+        fresh_work_dir(spark, "parquet-job"))
+    key = sorted((r.user_id, r.rank, r.movie_id, r.title) for r in result["recommendations"].collect())
+    assert key == sorted((r.user_id, r.rank, r.movie_id, r.title)
+                         for r in from_parquet["recommendations"].collect())
+    assert {r.scope for r in result["metrics"].collect()} == {"all", "profile"}
