@@ -158,3 +158,14 @@ def test_named_batch_over_existing_files(spark, small_dir):
         spark, f"{small_dir}/movies.parquet", f"{small_dir}/ratings.parquet",
         f"{small_dir}/ratings.parquet/results", names=["q4"])
     assert set(failures) == {"q4"} and "inside input" in failures["q4"]
+
+
+def test_ingest_writes_both_tables(spark, odd_dir):
+    lines = read_rating_lines(spark, odd_dir)
+    out = tempfile.mkdtemp(prefix="ingest-") + "/run"
+    valid = ingest.ingest_ratings(spark, lines, out)
+    assert Counter(spark_rows(valid)) == Counter(spark_rows(rating_exports.ratings_csv_ingest(lines)))
+    assert Counter(spark_rows(ingest.read_quarantine(spark, out))) == Counter(
+        spark_rows(rating_exports.ratings_quarantine(lines)))
+    with pytest.raises(Exception):
+        ingest.ingest_ratings(spark, lines, out)
