@@ -10,9 +10,9 @@ matches expected by accident taken off, and are then confirmed on their full
 shingle sets.
 
 Documents with equal sets are one row from the start.  Pairs within a large
-band are never all listed: its members are compared with a few hubs (the
-members that meet the most documents), and again with other hubs until two
-passes in a row find no further link between different components.
+band are never all listed: its members are compared with a hub, the member
+that meets the most documents, and then with others until two passes in a row
+find no further link between different components.
 """
 
 from __future__ import annotations
@@ -136,16 +136,17 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The candidate pairs (a, b) that are links, by estimate and then by full sets."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("registers").alias(f"registers_{name}"),
-                                    F.col("n_shingles").alias(f"n_{name}"))
-    text = lambda name: docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    likely = (pairs.join(side("a"), "a").join(side("b"), "b")
-              .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR_PERCENT)
-              .where(_estimate("registers_a", "registers_b", "n_a", "n_b") >= ESTIMATE_FLOOR)
+    def side(name, *columns):
+        return members.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
+    likely = (pairs.join(side("a", "registers", "n_shingles"), "a").join(side("b", "registers", "n_shingles"), "b")
+              .where(F.least("n_shingles_a", "n_shingles_b") * 100
+                     >= F.greatest("n_shingles_a", "n_shingles_b") * SIMILAR_PERCENT)
+              .where(_estimate("registers_a", "registers_b", "n_shingles_a", "n_shingles_b") >= ESTIMATE_FLOOR)
               .select("a", "b").checkpoint())
-    return (likely.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b")
+    return (likely.join(side("a", "text"), "a").join(side("b", "text"), "b").select("a", "b", "text_a", "text_b")
             .mapInArrow(_confirm, "a long, b long").checkpoint())
 
 
@@ -153,16 +154,16 @@ def _pair(x, y):
     return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
 
 
-def _hub_pairs(members: DataFrame, priority) -> DataFrame:
+def _hub_pairs(members: DataFrame, priority, n_hubs: int) -> DataFrame:
     """Each member of a band with the band's hubs, of one component each, outside its own.
 
-    Members are dealt over ``HUBS`` shares by hash; the highest priority in each is a hub.
+    Members are dealt over ``n_hubs`` shares by hash; the highest priority in each is a hub.
     """
-    share = F.pmod(F.xxhash64("doc_id", "band"), F.lit(HUBS))
+    share = F.pmod(F.xxhash64("doc_id", "band"), F.lit(n_hubs))
     hubs = members.groupBy("band").agg(*[
         F.max(F.when(share == i, F.struct(priority.alias("p"), "doc_id", "component"))).alias(f"h{i}")
-        for i in range(HUBS)])
-    hubs = hubs.select((F.col("band") + 0).alias("band"), F.array(*[f"h{i}" for i in range(HUBS)]).alias("hubs"))
+        for i in range(n_hubs)])
+    hubs = hubs.select((F.col("band") + 0).alias("band"), F.array(*[f"h{i}" for i in range(n_hubs)]).alias("hubs"))
     return (members.join(hubs, "band")
             .select("doc_id", F.explode(F.filter("hubs", lambda h: h["component"] != F.col("component"))).alias("hub"))
             .select(*_pair(F.col("doc_id"), F.col("hub.doc_id"))).distinct())
@@ -194,20 +195,24 @@ def link_documents(docs: DataFrame) -> DataFrame:
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select((F.col("band") + 0).alias("band"), "n")
     bands = bands.join(shared, "band").checkpoint()
 
+    # Registers and texts of documents that share a band: all that later passes read.
+    members = (docs.join(sets.select("doc_id", "registers", "n_shingles").join(
+        bands.select("doc_id").distinct(), "doc_id", "left_semi"), "doc_id").dropDuplicates(["doc_id"]).checkpoint())
+
     small = (bands.where(F.col("n") <= SMALL_BAND).groupBy("band").agg(F.collect_set("doc_id").alias("ids"))
              .select(F.explode("ids").alias("x"), "ids").select("x", F.explode("ids").alias("y"))
              .where("x < y").select(*_pair(F.col("x"), F.col("y"))).distinct())
     large = bands.where(F.col("n") > SMALL_BAND)
     meets = large.groupBy("doc_id").agg(F.sum("n").alias("meets"))
-    first = _hub_pairs(large.join(meets, "doc_id").withColumn("component", F.col("doc_id")), F.col("meets"))
-    links = _similar(small.union(first).distinct(), sets, docs)
+    first = _hub_pairs(large.join(meets, "doc_id").withColumn("component", F.col("doc_id")), F.col("meets"), 1)
+    links = _similar(small.union(first).distinct(), members)
     found = components(links)
     turn = idle = 0
     while idle < IDLE_PASSES:
         turn += 1
         known = large.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id"))
-        more = _similar(_hub_pairs(known, F.xxhash64("doc_id", F.lit(turn))), sets, docs)
+        more = _similar(_hub_pairs(known, F.xxhash64("doc_id", F.lit(turn)), HUBS), members)
         idle = idle + 1 if more.isEmpty() else 0
         if not idle:
             links = links.union(more)
