@@ -1,5 +1,8 @@
 """Column expressions shared by the operators.
 
+Patterns that must match to the end close with ``\\z``: ``$`` also matches
+before a final line terminator, U+2028 and U+0085 included.
+
 Everything here is a built-in Spark expression, so it stays inside
 whole-stage code generation; nothing runs in a Python worker.
 """
@@ -90,13 +93,13 @@ def id_in_range(text: Column, low: int, high: int) -> Column:
     At most ten significant digits pass the pattern, so the cast never
     overflows; the range check reads the cast value once.
     """
-    value = F.when(text.rlike(r"^0*[0-9]{1,10}$"), text.cast("bigint"))
+    value = F.when(text.rlike(r"^0*[0-9]{1,10}\z"), text.try_cast("bigint"))
     return F.when(value.between(low, high), value)
 
 
 def int32_or_null(text: Column) -> Column:
     """An optional minus and digits that fit a 32-bit int, else null."""
-    ok = text.rlike(r"^-?[0-9]+$") & (F.length(F.regexp_replace(text, r"^-?0+(?=[0-9])", "")) <= 11)
+    ok = text.rlike(r"^-?[0-9]+\z") & (F.length(F.regexp_replace(text, r"^-?0+(?=[0-9])", "")) <= 11)
     value = F.when(ok, text.try_cast("bigint"))
     return F.when((value >= -2147483648) & (value <= 2147483647), value.cast("int"))
 
@@ -109,9 +112,9 @@ def export_day(path: Column) -> Column:
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_blank(line: Column) -> Column:
     """Empty or white space only."""
-    return line.rlike(r"^\s*$")
+    return line.rlike(r"^\s*\z")

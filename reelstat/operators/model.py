@@ -16,6 +16,11 @@ from reelstat.functions.columns import half_star, squared_error
 from reelstat.operators.splits import split_profile, split_ratings
 
 
+# Users and movies are each cut into this many blocks: at most so many tasks
+# solve at once, and one block of factors and ratings must fit in a task.
+BLOCKS = 32
+
+
 def training_sets(ratings: DataFrame, profiles: DataFrame | None, seed: int = 42):
     """(train, test) rows ``user_id, movie_id, rating, source`` with non-null ratings.
 
@@ -34,7 +39,7 @@ def training_sets(ratings: DataFrame, profiles: DataFrame | None, seed: int = 42
 
 
 def train(train_rows: DataFrame, rank: int = 20, iterations: int = 10, reg: float = 0.1,
-          seed: int = 5, blocks: int = 10) -> ALSModel:
+          seed: int = 5, blocks: int = BLOCKS) -> ALSModel:
     """Fit ALS on ``user_id, movie_id, rating`` rows.
 
     The block counts are pinned: they change the factorisation, so they are
@@ -47,11 +52,7 @@ def train(train_rows: DataFrame, rank: int = 20, iterations: int = 10, reg: floa
     rows = train_rows.select(F.col("user_id").cast("int").alias("user"),
                              F.col("movie_id").cast("int").alias("item"),
                              F.col("rating").cast("float").alias("rating"))
-    # A narrow input (a few large files) would leave most cores idle while the
-    # solver hashes rows into blocks; spread it to at least one partition per block.
-    if rows.rdd.getNumPartitions() < blocks:
-        rows = rows.repartition(blocks)
-    return als.fit(rows)
+    return als.fit(rows.repartition(blocks))
 
 
 def user_factors(model: ALSModel) -> DataFrame:

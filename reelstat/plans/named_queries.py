@@ -1,8 +1,7 @@
 """Run the seven named catalogue queries as a batch.
 
 The catalogue and ratings are declared as named tables over their own
-files (or staged from DataFrames); each query's SQL runs against them and
-its result is written, with a header, to its own folder.  An output folder inside an input table's location is refused (a
+files (or staged from DataFrames); each search runs on them and its result is written, with a header, to its own folder.  An output folder inside an input table's location is refused (a
 later scan of that table would read the results as input).  One failing
 query is reported and does not stop the others.
 """
@@ -15,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators.search import NAMED_QUERIES, named_query_sql
+from reelstat.operators import search
 from reelstat.session import fresh_work_dir
 from reelstat import schemas
 from reelstat.sources.staging import inside, register_table, stage_table
@@ -23,6 +22,17 @@ from reelstat.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+# Each search takes the staged movies and ratings.
+NAMED_QUERIES = {
+    "q1": lambda movies, ratings: search.genre_titles(movies),
+    "q2": lambda movies, ratings: search.year_titles(movies),
+    "q3": lambda movies, ratings: search.years_titles(movies),
+    "q4": search.rated_titles,
+    "q5": search.genre_rating_titles,
+    "q6": search.low_rated_titles,
+    "q7": search.title_ratings,
+}
+
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"',
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -37,7 +47,7 @@ def write_result(df: DataFrame, out: str, inputs: list[str]) -> None:
 
 def read_result(spark: SparkSession, out: str, name: str) -> DataFrame:
     schema = "title string, rating double" if name == "q7" else "title string"
-    df = spark.read.schema(schema).options(**CSV_OPTIONS).csv(out)
+    df = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(out)
     if name != "q7":
         df = df.withColumn("rating", F.lit(None).cast("double"))
     return df.select(F.lit(name).alias("query"), "title", "rating")
@@ -74,8 +84,7 @@ def run_on_tables(spark: SparkSession, tag: str, movies_loc: str, ratings_loc: s
     for name in names or list(NAMED_QUERIES):
         out = f"{out_root}/{name}"
         try:
-            result = spark.sql(named_query_sql(name, movies=f"staged_movies_{tag}",
-                                               ratings=f"staged_ratings_{tag}"))
+            result = NAMED_QUERIES[name](spark.table(f"staged_movies_{tag}"), spark.table(f"staged_ratings_{tag}"))
             write_result(result, out, [movies_loc, ratings_loc])
             written.append(read_result(spark, out, name))
         except Exception as exc:
@@ -89,13 +98,19 @@ def run_on_tables(spark: SparkSession, tag: str, movies_loc: str, ratings_loc: s
 
 def named_queries_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_work_dir(spark, "named_queries")
-    union, _ = run_on_locations(spark, table_path(tables_dir, "movies"), table_path(tables_dir, "ratings"),
-                                f"{root}/results")
+    """All seven results; raises after the last query if any failed, naming them."""
+    union, failures = run_on_locations(spark, table_path(tables_dir, "movies"), table_path(tables_dir, "ratings"),
+                                       f"{root}/results")
+    if failures:
+        raise RuntimeError(f"named queries failed: {failures}; results of the others are in {root}/results")
     return union
 
 
+_SQL = {
+    "q1": search.GENRE_TITLES_SQL, "q2": search.YEAR_TITLES_SQL, "q3": search.YEARS_TITLES_SQL,
+    "q4": search.RATED_TITLES_SQL, "q5": search.GENRE_RATING_TITLES_SQL, "q6": search.LOW_RATED_TITLES_SQL,
+    "q7": search.TITLE_RATINGS_SQL}
+
 NAMED_QUERIES_BATCH_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS query, title, "
-    + ("rating" if name == "q7" else "CAST(NULL AS DOUBLE) AS rating")
-    + f" FROM ({named_query_sql(name)})"
-    for name in NAMED_QUERIES)
+    f"SELECT '{name}' AS query, title, {'rating' if name == 'q7' else 'CAST(NULL AS DOUBLE) AS rating'} FROM ({sql})"
+    for name, sql in _SQL.items())

@@ -184,8 +184,9 @@ def running_export_ingest(spark: SparkSession, source: str, out_root: str,
                           files_per_trigger: int | None = None) -> DataFrame:
     """Parse export lines as they land; valid rows and quarantined lines go to two sinks.
 
-    Whole export files arrive within one micro-batch, so each batch is parsed
-    with the batch parser.  Each batch's outputs are written once to new
+    An export may arrive over several micro-batches: header lines are kept in a
+    table of their own, and lines whose header has not come yet are carried
+    from batch to batch until it does.  Each batch's outputs are written once to new
     folders and recorded per batch id; a replayed batch adds an attempt and
     readers take one attempt per batch.
     """
@@ -196,8 +197,23 @@ def running_export_ingest(spark: SparkSession, source: str, out_root: str,
     valid = BatchOutputs(spark, f"{out_root}/ratings")
     quarantine = BatchOutputs(spark, f"{out_root}/quarantine")
 
+    headers = BatchOutputs(spark, f"{out_root}/headers")
+    waiting = BatchOutputs(spark, f"{out_root}/waiting")
+    columns = ["path", "line_no", "line"]
+
+    def earlier(outputs: BatchOutputs, condition) -> DataFrame:
+        rows = outputs.read("path string, line_no bigint, line string")
+        return spark.createDataFrame([], schemas.EXPORT_LINES) if rows is None else rows.where(condition).select(columns)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = rating_exports.parse_rating_lines(batch)
+        # Batches after this one may exist when it is replayed; only those before it count.
+        is_header = F.col("line_no") == 1
+        lines = batch.select(columns)
+        known = earlier(headers, F.col("batch") < batch_id).unionByName(lines.where(is_header))
+        headers.write(lines.where(is_header), batch_id)
+        body = lines.where(~is_header).unionByName(earlier(waiting, F.col("batch") == batch_id - 1))
+        waiting.write(body.join(known.select("path"), "path", "left_anti").select(columns), batch_id)
+        parsed = rating_exports.parse_rating_lines(body.unionByName(known))
         valid.write(rating_exports.valid_ratings(parsed), batch_id, partition_by=["day"])
         quarantine.write(rating_exports.quarantined_ratings(parsed), batch_id)
 
