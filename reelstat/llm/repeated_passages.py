@@ -59,7 +59,7 @@ def _packer(buckets: int):
         compress = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            for at, end, text, offsets in text_slices(batch["text"], 16 << 20):
+            for at, end, text, offsets in text_slices(batch["text"], 3 << 20):
                 words = find_words(text, offsets)
                 starts, windows = word_windows(words, WINDOW_WORDS)
                 if not len(starts):

@@ -18,7 +18,7 @@ TOKEN_LIMIT = 512
 
 # Texts handled together, and distinct pre-tokens whose counts a task remembers.
 SLICE_ROWS = 256
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def _splitter(path: str):

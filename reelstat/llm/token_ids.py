@@ -29,7 +29,7 @@ OVERLAP_CHARS = 1_024
 UNSURE_CHARS = 4
 
 SLICE_ROWS = 256
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 def _encoder(path: str):

@@ -31,6 +31,9 @@ MAX_FIT_DOCUMENTS = 20_000
 # Terms whose presence tells most about the label in the sample; others are not used.
 MAX_TERMS = 2_000
 
+# Terms are numbered by this many bits of their hash.
+TERM_BITS = 22
+
 PREFIX_BYTES = (4, 5, 6)
 FACTORS = 8
 EPOCHS = 12
@@ -42,14 +45,14 @@ HELD_OUT_OF_FOUR = 2
 
 
 class Machine(NamedTuple):
-    terms: np.ndarray     # sorted term hashes
+    terms: np.ndarray     # sorted term numbers
     bias: float
     weights: np.ndarray   # one per term
     factors: np.ndarray   # FACTORS per term
 
 
 def document_terms(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(document, term hash) of every word and word beginning, in document order."""
+    """(document, term number) of every word and word beginning."""
     words = find_words(text, offsets, PUNCTUATION, lower=True)
     document = np.repeat(np.arange(len(offsets) - 1), np.diff(words.bounds))
     size = words.ends - words.starts
@@ -59,7 +62,8 @@ def document_terms(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
         long = size > n
         start = words.starts[long]
         found.append((document[long], run_hashes(letters, start, start + n) + np.uint64(n)))
-    return np.concatenate([d for d, _ in found]), np.concatenate([t for _, t in found])
+    numbers = np.concatenate([t for _, t in found]) >> np.uint64(64 - TERM_BITS)
+    return np.concatenate([d for d, _ in found]), numbers.astype(np.int32)
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,19 +73,20 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             order = np.argsort(document, kind="stable")
             parts = np.split(term[order], np.searchsorted(document[order], np.arange(1, end - first)))
             yield pa.RecordBatch.from_arrays(
-                [batch["toxic"].slice(first, end - first), pa.array([np.unique(p).view(np.int64) for p in parts], pa.list_(pa.int64()))],
+                [batch["toxic"].slice(first, end - first), pa.array([np.unique(p) for p in parts], pa.list_(pa.int32()))],
                 ["toxic", "terms"])
 
 
 def choose_terms(terms: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray:
     """The terms whose document frequencies differ most between the classes, in standard errors."""
-    every, index = np.unique(np.concatenate(terms), return_inverse=True)
-    label = np.repeat(toxic, [len(t) for t in terms])
-    with_term = np.bincount(index, minlength=len(every))
-    toxic_with = np.bincount(index[label > 0], minlength=len(every))
+    with_term, toxic_with = np.zeros((2, 1 << TERM_BITS), np.int32)
+    for present, label in zip(terms, toxic):  # each holds a term once
+        with_term[present] += 1
+        if label:
+            toxic_with[present] += 1
     share = toxic.mean()
     distance = np.abs(toxic_with - with_term * share) / np.sqrt(with_term * share * (1 - share) + 1)
-    return np.sort(every[np.argsort(-distance, kind="stable")[:most]])
+    return np.sort(np.argsort(-distance, kind="stable")[:most]).astype(np.int32)
 
 
 def _present(terms: np.ndarray, document: np.ndarray, term: np.ndarray, rows: int) -> np.ndarray:
@@ -103,8 +108,9 @@ def fit_machine(terms: list[np.ndarray], toxic: np.ndarray) -> Machine:
     share = float(np.clip(toxic.mean() if len(toxic) else 0.0, 1e-4, 1 - 1e-4))
     bias = float(np.log(share / (1 - share)))
     if not len(toxic) or not sum(map(len, terms)) or toxic.min() == toxic.max():
-        return Machine(np.zeros(1, np.int64), bias, np.zeros(1, np.float32), np.zeros((1, FACTORS), np.float32))
+        return Machine(np.zeros(1, np.int32), bias, np.zeros(1, np.float32), np.zeros((1, FACTORS), np.float32))
     chosen = choose_terms(terms, toxic, MAX_TERMS)
+    terms = [t[np.isin(t, chosen)] for t in terms]
     random = np.random.Generator(np.random.PCG64(11))
     state = [np.array([bias], np.float32), np.zeros(len(chosen), np.float32),
              random.normal(0, 0.01, (len(chosen), FACTORS)).astype(np.float32)]
@@ -147,12 +153,12 @@ def learn(docs: DataFrame, labels: DataFrame) -> Machine:
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_FIT_DOCUMENTS))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    terms = sample.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_terms, "toxic int, terms array<long>")
+    terms = sample.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_terms, "toxic int, terms array<int>")
     fitted = (terms.withColumn("order", F.xxhash64("terms")).groupBy().applyInPandas(
-        _fit, "term long, bias double, weight double, factors array<double>").toPandas())
+        _fit, "term int, bias double, weight double, factors array<double>").toPandas())
     if fitted.empty:
         return fit_machine([], np.zeros(0, np.float32))
-    return Machine(fitted["term"].to_numpy(np.int64), float(fitted["bias"][0]), fitted["weight"].to_numpy(np.float32),
+    return Machine(fitted["term"].to_numpy(np.int32), float(fitted["bias"][0]), fitted["weight"].to_numpy(np.float32),
                    np.stack(fitted["factors"]).astype(np.float32))
 
 
@@ -161,7 +167,7 @@ def _scorer(machine: Machine):
         for batch in batches:
             for first, end, text, offsets in text_slices(batch["text"]):
                 document, term = document_terms(text, offsets)
-                x = _present(machine.terms, document, term.view(np.int64), end - first)
+                x = _present(machine.terms, document, term, end - first)
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, end - first).cast(pa.int64()),
                                                   pa.array(scores(machine, x), pa.float64())], ["doc_id", "score"])
     return score
