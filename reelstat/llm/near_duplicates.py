@@ -11,8 +11,8 @@ shingle sets.
 
 Documents with equal sets are one row from the start.  Pairs within a large
 band are never all listed: its members are compared with a hub, the member
-that meets the most documents, and then with others until two passes in a row
-find no further link between different components.
+that meets the most documents, and then with others until a pass finds no
+further link between different components.
 """
 
 from __future__ import annotations
@@ -45,9 +45,6 @@ BANDS = 24
 SMALL_BAND = 6
 HUBS = 3
 
-# Passes over large bands end when this many in a row link no further components.
-IDLE_PASSES = 2
-
 # Six standard deviations of the estimate below the similarity asked for.
 ESTIMATE_FLOOR = SIMILAR_PERCENT / 100 - 6 * (0.75 * 0.25 / BUCKETS) ** 0.5
 
@@ -207,16 +204,16 @@ def link_documents(docs: DataFrame) -> DataFrame:
     first = _hub_pairs(large.join(meets, "doc_id").withColumn("component", F.col("doc_id")), F.col("meets"), 1)
     links = _similar(small.union(first).distinct(), members)
     found = components(links)
-    turn = idle = 0
-    while idle < IDLE_PASSES:
+    turn = 0
+    while True:
         turn += 1
         known = large.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id"))
         more = _similar(_hub_pairs(known, F.xxhash64("doc_id", F.lit(turn)), HUBS), members)
-        idle = idle + 1 if more.isEmpty() else 0
-        if not idle:
-            links = links.union(more)
-            found = components(links)
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        found = components(links)
 
     named = (classes.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
              .select(F.concat("set_id", F.lit(b"")).alias("set_id"),
