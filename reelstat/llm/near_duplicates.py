@@ -10,8 +10,8 @@ matches expected by accident taken off, and are then confirmed on their full
 shingle sets.
 
 Documents with equal sets are one row from the start.  Pairs within a large
-band are never all listed: its members are compared with a hub, the member
-that meets the most documents, and then with others until a pass finds no
+band are never all listed: its members are compared with two hubs, members
+that meet the most documents, and then with others until a pass finds no
 further link between different components.
 """
 
@@ -43,6 +43,10 @@ BANDS = 24
 
 # Bands of up to this many documents are compared pair by pair.
 SMALL_BAND = 6
+
+# Hubs of a larger band in the first pass, which takes in all its members, and
+# in later ones, which take in those outside the hubs' components.
+FIRST_HUBS = 2
 HUBS = 3
 
 # Six standard deviations of the estimate below the similarity asked for.
@@ -201,7 +205,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
              .where("x < y").select(*_pair(F.col("x"), F.col("y"))).distinct())
     large = bands.where(F.col("n") > SMALL_BAND)
     meets = large.groupBy("doc_id").agg(F.sum("n").alias("meets"))
-    first = _hub_pairs(large.join(meets, "doc_id").withColumn("component", F.col("doc_id")), F.col("meets"), 1)
+    first = _hub_pairs(large.join(meets, "doc_id").withColumn("component", F.col("doc_id")), F.col("meets"), FIRST_HUBS)
     links = _similar(small.union(first).distinct(), members)
     found = components(links)
     turn = 0
