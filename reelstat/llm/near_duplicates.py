@@ -10,9 +10,11 @@ matches expected by accident taken off, and are then confirmed on their full
 shingle sets.
 
 Documents with equal sets are one row from the start.  Pairs within a large
-band are never all listed: its members are compared with two hubs, members
-that meet the most documents, and then with others until a pass finds no
-further link between different components.
+band are never listed: its members are first linked with two hubs, members
+that meet the most documents.  Then members outside the band's main component
+are compared, block by block, with all members of other components, first by
+sketches and then, where any are similar, by full sets.  One link per member
+and component is enough to join them, so none that matters is lost.
 """
 
 from __future__ import annotations
@@ -44,10 +46,12 @@ BANDS = 24
 # Bands of up to this many documents are compared pair by pair.
 SMALL_BAND = 6
 
-# Hubs of a larger band in the first pass, which takes in all its members, and
-# in later ones, which take in those outside the hubs' components.
-FIRST_HUBS = 2
-HUBS = 3
+# Members of a larger band that all others are compared with first.
+HUBS = 2
+
+# Members of a large band are compared in blocks of about so many documents and shingles.
+BLOCK_DOCUMENTS = 1000
+BLOCK_SHINGLES = 1_000_000
 
 # Six standard deviations of the estimate below the similarity asked for.
 ESTIMATE_FLOOR = SIMILAR_PERCENT / 100 - 6 * (0.75 * 0.25 / BUCKETS) ** 0.5
@@ -120,18 +124,18 @@ def _estimate(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.
     return pd.Series(estimated_similarity(rows(a), rows(b), n_a.to_numpy(float), n_b.to_numpy(float)))
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs (a, b, text_a, text_b) whose full sets are similar enough."""
+def _sets_of(column: pa.Array) -> list[np.ndarray]:
+    return [s for *_, text, offsets in text_slices(column)
+            for s in shingle_sets(find_words(text, offsets, lower=True), SHINGLE_WORDS)]
 
-    def sets_of(column):
-        return [s for *_, text, offsets in text_slices(column)
-                for s in shingle_sets(find_words(text, offsets, lower=True), SHINGLE_WORDS)]
 
+def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs (a, b, text_a, text_b) whose full sets are similar enough."""
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
             keep = []
-            for x, y in zip(sets_of(part["text_a"]), sets_of(part["text_b"])):
+            for x, y in zip(_sets_of(part["text_a"]), _sets_of(part["text_b"])):
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= SIMILAR_PERCENT * (len(x) + len(y) - common))
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -155,19 +159,99 @@ def _pair(x, y):
     return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
 
 
-def _hub_pairs(members: DataFrame, priority, n_hubs: int) -> DataFrame:
-    """Each member of a band with the band's hubs, of one component each, outside its own.
+def _hub_pairs(members: DataFrame, priority: str) -> DataFrame:
+    """Each member of a band with the band's hubs.
 
-    Members are dealt over ``n_hubs`` shares by hash; the highest priority in each is a hub.
+    Members are dealt over the hubs by hash; the highest priority in each share is its hub.
     """
-    share = F.pmod(F.xxhash64("doc_id", "band"), F.lit(n_hubs))
+    share = F.pmod(F.xxhash64("doc_id", "band"), F.lit(HUBS))
     hubs = members.groupBy("band").agg(*[
-        F.max(F.when(share == i, F.struct(priority.alias("p"), "doc_id", "component"))).alias(f"h{i}")
-        for i in range(n_hubs)])
-    hubs = hubs.select((F.col("band") + 0).alias("band"), F.array(*[f"h{i}" for i in range(n_hubs)]).alias("hubs"))
-    return (members.join(hubs, "band")
-            .select("doc_id", F.explode(F.filter("hubs", lambda h: h["component"] != F.col("component"))).alias("hub"))
-            .select(*_pair(F.col("doc_id"), F.col("hub.doc_id"))).distinct())
+        F.max(F.when(share == i, F.struct(priority, "doc_id")))["doc_id"].alias(f"h{i}") for i in range(HUBS)])
+    hubs = hubs.select((F.col("band") + 0).alias("band"), F.array(*[f"h{i}" for i in range(HUBS)]).alias("hubs"))
+    return (members.join(hubs, "band").select("doc_id", F.explode("hubs").alias("hub"))
+            .where("doc_id != hub").select(*_pair(F.col("doc_id"), F.col("hub"))).distinct())
+
+
+def _open_pairs(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """For each outsider row of a block, the inner rows of other components and of a size that allows a link."""
+    outside, component, size = (table[c].to_numpy() for c in ("outside", "component", "n_shingles"))
+    inner = np.flatnonzero(~outside)
+    for row in np.flatnonzero(outside):
+        sizes = size[inner]
+        fits = 100 * np.minimum(sizes, size[row]) >= SIMILAR_PERCENT * np.maximum(sizes, size[row])
+        yield row, inner[fits & (component[inner] != component[row])]
+
+
+def _likely_members(table: pa.Table) -> pa.Table:
+    """The rows of a block that have a similar sketch across from them.
+
+    A pair counts only in the first band that it shares.
+    """
+    size, lane = table["n_shingles"].to_numpy(), table["lane"][0].as_py()
+    registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, BUCKETS)
+    keep = np.zeros(len(size), bool)
+    for row, near in _open_pairs(table):
+        near = near[estimated_similarity(registers[near], registers[row], size[near], size[row]) >= ESTIMATE_FLOOR]
+        earlier = (registers[near, :lane * BAND_ROWS] == registers[row, :lane * BAND_ROWS]).reshape(len(near), lane, BAND_ROWS)
+        near = near[~earlier.all(axis=2).any(axis=1)]
+        keep[near] = True
+        keep[row] |= len(near) > 0
+    return table.drop_columns(["registers", "lane"]).filter(pa.array(keep))
+
+
+def _linked_members(table: pa.Table) -> pa.Table:
+    """Links (a, b) across a block by full sets, one for each outsider and component."""
+    ids, component = table["doc_id"].to_numpy(), table["component"].to_numpy()
+    sets = _sets_of(table["text"])
+    size = np.array([len(s) for s in sets])
+    number = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    edge = np.concatenate([[0], np.cumsum(size)])
+    inner = np.flatnonzero(~table["outside"].to_numpy())
+    # Shingle numbers of the inner rows, one after another.
+    inner_numbers = np.concatenate([number[:0], *[number[edge[i]:edge[i + 1]] for i in inner]])
+    inner_edge = np.concatenate([[0], np.cumsum(size[inner])])
+    present = np.zeros(len(number), bool)
+    a, b = [], []
+    for row, near in _open_pairs(table):
+        own = number[edge[row]:edge[row + 1]]
+        present[own] = True
+        common = np.diff(np.concatenate([[0], np.cumsum(present[inner_numbers])])[inner_edge])
+        present[own] = False
+        common = common[np.searchsorted(inner, near)]
+        near = near[(common > 0) & (100 * common >= SIMILAR_PERCENT * (size[near] + size[row] - common))]
+        near = near[np.unique(component[near], return_index=True)[1]]
+        a += [ids[row]] * len(near)
+        b += ids[near].tolist()
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_between_components(bands: DataFrame, found: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (a, b) that join all components with linked documents in one of ``bands``.
+
+    Members outside a band's largest component meet all its members.  Both
+    sides are dealt into blocks, so no task holds a whole band.
+    """
+    known = bands.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    blocks = lambda n, size: F.ceil(F.greatest(n / BLOCK_DOCUMENTS, size / BLOCK_SHINGLES))
+    mixed = (known.groupBy("band", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+             .groupBy("band").agg(F.sum("n").alias("n"), F.sum("size").alias("size"),
+                                  F.max(F.struct("n", "size", "component")).alias("main")).where("n > main.n")
+             .select((F.col("band") + 0).alias("band"), F.col("main.component").alias("main"),
+                     blocks(F.col("n"), F.col("size")).alias("blocks"),
+                     blocks(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("outside_blocks")))
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count))
+    place = lambda x, y, outside: F.struct(x.alias("x"), y.alias("y"), F.lit(outside).alias("outside"))
+    inner = F.transform(F.sequence(F.lit(1), "outside_blocks"), lambda y: place(own("blocks"), y - 1, False))
+    outer = F.transform(F.sequence(F.lit(1), "blocks"), lambda x: place(x - 1, own("outside_blocks"), True))
+    likely = (known.join(mixed, "band").join(members.select("doc_id", "registers"), "doc_id")
+              .select("band", "lane", "doc_id", "component", "n_shingles", "registers", F.explode(
+                  F.when(F.col("component") == F.col("main"), inner).otherwise(F.concat(inner, outer))).alias("at"))
+              .select("*", "at.*").drop("at").groupBy("band", "x", "y")
+              .applyInArrow(_likely_members, "band long, doc_id long, component long, n_shingles long, "
+                                             "x long, y long, outside boolean"))
+    return (likely.join(members.select("doc_id", "text"), "doc_id").groupBy("band", "x", "y")
+            .applyInArrow(_linked_members, "a long, b long").distinct().checkpoint())
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -192,7 +276,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
                .agg(F.min("doc_id").alias("doc_id")))
     sets = every.join(classes.select("doc_id"), "doc_id", "left_semi")
 
-    bands = sets.select("doc_id", F.explode("bands").alias("band"))
+    bands = sets.select("doc_id", "n_shingles", F.posexplode("bands").alias("lane", "band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select((F.col("band") + 0).alias("band"), "n")
     bands = bands.join(shared, "band").checkpoint()
 
@@ -205,19 +289,10 @@ def link_documents(docs: DataFrame) -> DataFrame:
              .where("x < y").select(*_pair(F.col("x"), F.col("y"))).distinct())
     large = bands.where(F.col("n") > SMALL_BAND)
     meets = large.groupBy("doc_id").agg(F.sum("n").alias("meets"))
-    first = _hub_pairs(large.join(meets, "doc_id").withColumn("component", F.col("doc_id")), F.col("meets"), FIRST_HUBS)
+    first = _hub_pairs(large.join(meets, "doc_id"), "meets")
     links = _similar(small.union(first).distinct(), members)
+    links = links.union(_links_between_components(large, components(links), members))
     found = components(links)
-    turn = 0
-    while True:
-        turn += 1
-        known = large.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id"))
-        more = _similar(_hub_pairs(known, F.xxhash64("doc_id", F.lit(turn)), HUBS), members)
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        found = components(links)
 
     named = (classes.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
              .select(F.concat("set_id", F.lit(b"")).alias("set_id"),

@@ -10,6 +10,7 @@ import re
 
 import pytest
 
+from reelstat.llm import near_duplicates
 from reelstat.llm.benchmark_overlap import find_overlaps
 from reelstat.llm.components import components
 from reelstat.llm.line_frequency import judge_documents
@@ -59,7 +60,10 @@ def _lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-def test_near_duplicates(docs, rows):
+@pytest.mark.parametrize("block", [1000, 7])
+def test_near_duplicates(docs, rows, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", block)
+
     def shingles(text):
         w = _words(_lower(text))
         return {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
