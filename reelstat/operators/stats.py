@@ -7,7 +7,7 @@ inside each map task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import HALF_STARS, epoch_day
@@ -236,6 +236,30 @@ FROM ratings WHERE ts IS NOT NULL GROUP BY 1
 """
 
 
+def rating_drift_by_month(ratings: DataFrame) -> DataFrame:
+    """Per UTC month of ``ts`` and rating value: rows, their share of the month, and the month's mean.
+
+    Rows without a rating or time are left out.  The ratings are counted per
+    month and value once; months are summed up from those few counts.
+    """
+    counts = (ratings.where("rating is not null and ts is not null")
+              .groupBy(F.trunc(epoch_day(F.col("ts")), "month").alias("month"), "rating")
+              .agg(F.count("*").alias("n_ratings")))
+    month = Window.partitionBy("month")
+    total = F.sum("n_ratings").over(month)
+    return counts.select("month", "rating", "n_ratings", (F.col("n_ratings") / total).alias("share"),
+                         (F.sum(F.col("rating") * F.col("n_ratings")).over(month) / total).alias("avg_rating"))
+
+
+RATING_DRIFT_BY_MONTH_SQL = """
+WITH r AS (SELECT CAST(date_trunc('month', make_timestamp(ts * 1000000)) AS DATE) AS month, rating
+           FROM ratings WHERE rating IS NOT NULL AND ts IS NOT NULL),
+     m AS (SELECT month, count(*) AS n, avg(rating) AS avg_rating FROM r GROUP BY month)
+SELECT r.month, r.rating, count(*) AS n_ratings, count(*) / m.n AS share, m.avg_rating
+FROM r JOIN m ON r.month = m.month GROUP BY r.month, r.rating, m.n, m.avg_rating
+"""
+
+
 def movies_without_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Catalogue movies with no ratings row at all (a null rating still counts).
 

@@ -56,6 +56,10 @@ def monthly_rating_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.monthly_rating_volume(read_ratings(spark, tables_dir))
 
 
+def rating_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.rating_drift_by_month(read_ratings(spark, tables_dir))
+
+
 def movies_without_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.movies_without_ratings(read_movies(spark, tables_dir), read_ratings(spark, tables_dir))
 
