@@ -1,6 +1,6 @@
 """Quality rules from how often a site repeats its lines.
 
-Lines that many documents of one host share are navigation, notices and other
+Lines that many texts of one host share are navigation, notices and other
 furniture.  They are counted by the hash of their normalised text, taken out,
 and documents of which little is left are rejected, next to base rules on
 length and repetition inside a document.  Everything runs on built-in
@@ -20,8 +20,9 @@ MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEATED_PERCENT = 30
 
-# A line in more documents of a host than this is furniture.
-MAX_LINE_DOCUMENTS = 10
+# A line is furniture if more than this share of a host's distinct texts hold it, and more than this many.
+MAX_LINE_PERCENT = 1
+MAX_LINE_TEXTS = 10
 
 # Documents keep at least this share of their words, and MIN_WORDS words.
 MIN_LEFT_PERCENT = 50
@@ -81,14 +82,19 @@ def _line_hashes(text: Column) -> Column:
 
 
 def frequent_line_words(docs: DataFrame) -> DataFrame:
-    """(key, n_frequent): words in lines that more than ``MAX_LINE_DOCUMENTS`` documents of a host share.
+    """(key, words): words in lines that are furniture by ``MAX_LINE_PERCENT`` and ``MAX_LINE_TEXTS``.
 
-    ``docs`` has key, host and text; rows with equal keys are copies.
+    ``docs`` has key, host and text; rows with equal keys are copies and count once.
     """
     lines = docs.select("key", "host", _line_hashes(F.col("text")).alias("lines"))
-    counted = (lines.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
-               .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > MAX_LINE_DOCUMENTS)
-               .select(F.concat("host", F.lit("")).alias("host"), "line").checkpoint())
+    # Each text also has one null line, whose count is the number of the host's texts.
+    texts = lines.select("key", "host", F.array_distinct("lines.line").alias("lines")).distinct()
+    counted = (texts.select("host", F.explode(F.array_append("lines", F.lit(None))).alias("line"))
+               .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > MAX_LINE_TEXTS)
+               .select(F.concat("host", F.lit("")).alias("host"), "line", "n").checkpoint())
+    totals = counted.where("line is null").select("host", F.col("n").alias("texts"))
+    counted = (join_checked(counted.where("line is not null"), totals, "host")
+               .where(100 * F.col("n") > MAX_LINE_PERCENT * F.col("texts")).select("host", "line"))
     # Copies of a document give equal rows, of which one counts.
     placed = (lines.select("key", "host", F.posexplode("lines").alias("place", "at"))
               .select("key", "host", "place", "at.line", "at.words").distinct())
@@ -102,9 +108,9 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     n_repeat_words, n_frequent (words in the host's frequent lines),
     base_failed (too short or too repetitive) and kept (base passed, and
     enough words left without frequent lines).  Null texts have no words and
-    fail.  Documents without host count as one host.  Every row counts as a
-    document, repeated ones too; null ids are kept as they are.  Other
-    columns are ignored.
+    fail.  Documents without host count as one host.  Copies of a text count
+    once for its lines and get the same verdict; null ids are kept as they
+    are.  Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))

@@ -138,6 +138,19 @@ def test_quality_rules(spark):
     assert (got[15].n_words, got[15].n_repeat_words, got[12].n_dup_lines, got[13].word_chars) == (72, 72, 5, 0)
 
 
+def test_copies_and_large_hosts_keep_their_lines(spark):
+    """Copies do not make a text's lines frequent, nor do a few chance repeats in a large host."""
+    clean = "\n".join(f"{w} lines of {w} text held by {w}" for w in ("short", "clean", "plain", "common"))
+    own = lambda i: f"{i:b}".translate({48: "a", 49: "b"})
+    shared = ["if so return"] * 15 + ["home about contact"] * 30
+    large = [f"{shared[i] if i < 45 else 'q' + own(i)}\n{own(i)}" for i in range(2000)]
+    docs = spark.createDataFrame([(i, "copies", clean) for i in range(30)] + [(100 + i, "large", t) for i, t in enumerate(large)],
+                                 "doc_id long, host string, text string")
+    got = {r.doc_id: r for r in judge_documents(docs).collect()}
+    assert all(got[i].kept and got[i].n_frequent == 0 for i in range(30))
+    assert [got[i].n_frequent for i in (100, 114, 115, 144)] == [0, 0, 3, 3]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
