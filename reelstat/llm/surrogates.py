@@ -2,19 +2,22 @@
 
 The same value gets the same surrogate everywhere, so references between
 documents survive, and nobody without the key can tell which value it stood
-for.  Numbers are permuted among the valid numbers of their format, which
-keeps them distinct by construction.  Names, mail addresses and secrets are
-drawn from a keyed hash; a pass over the distinct values checks that no two
-share a surrogate, and draws anew if any do.
+for.  Numbers and secrets are permuted among the valid values of their format
+and names among all names of a similar length, which keeps them distinct by
+construction.  Mail addresses are drawn from 80 bits of a keyed hash: among a
+billion of them the chance that any two share a surrogate is below one in a
+million.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
-from itertools import count
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,58 +40,108 @@ ENTITIES = re.compile("|".join([
 _DIGIT_OR_AT = re.compile("[0-9@]")
 _HINTS = [*TITLES, "AKIA", "=", ":"]
 
-_SYLLABLES = {"latin": ["ba", "be", "da", "do", "fe", "ga", "ka", "ke", "la", "li", "ma", "mi", "na", "ro", "sa", "vi"],
-              "cyrillic": ["ба", "бе", "да", "до", "фе", "га", "ка", "ке", "ла", "ли", "ма", "ми", "на", "ро", "са", "ви"]}
+_SYLLABLES = {"latin": [c + v for c in "bdfghjklmnprstvz" for v in "aeio"],
+              "cyrillic": [c + v for c in "бвгджзклмнпрстфх" for v in "аеио"]}
+_LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz", "cyrillic": "абвгдежзийклмнопрстуфхцчшщъыьэюяё"}
 _ENDINGS = {("latin", "m"): "n", ("latin", "f"): "na", ("latin", "n"): "l",
             ("cyrillic", "m"): "н", ("cyrillic", "f"): "на", ("cyrillic", "n"): "ль"}
 
 
+@lru_cache(maxsize=4096)
+def _alike(c: str) -> str:
+    """The characters that may stand for ``c``: of its Unicode category in its block of 128, itself if no letter or digit."""
+    if not c.isalnum():
+        return c
+    first = ord(c) & ~127
+    return "".join(x for x in map(chr, range(first, first + 128)) if x.isalnum() and unicodedata.category(x) == unicodedata.category(c))
+
+
+def _number_of(digits: list[int], bases: list[int]) -> int:
+    number = 0
+    for digit, base in zip(digits, bases):
+        number = number * base + digit
+    return number
+
+
+def _digits_of(number: int, bases: list[int]) -> list[int]:
+    out = []
+    for base in reversed(bases):
+        number, digit = divmod(number, base)
+        out.append(digit)
+    return out[::-1]
+
+
 class Surrogates:
-    """Surrogates under one key; ``attempt`` changes all that are drawn by hash."""
+    """Surrogates under one key."""
 
-    def __init__(self, key: str, attempt: int = 0):
-        self.key, self.attempt = key.encode(), attempt
+    def __init__(self, key: str):
+        self.key = key.encode()
 
     def _number(self, *parts: object) -> int:
         text = "\x1f".join(map(str, parts)).encode()
         return int.from_bytes(hashlib.blake2b(text, key=self.key[:64], digest_size=32).digest(), "big")
 
+    def _turned(self, kind: str, left: int, right: int, sizes: tuple[int, int]) -> tuple[int, int]:
+        """A Feistel network: a keyed permutation of all pairs below ``sizes``."""
+        for turn in range(8):
+            if turn % 2:
+                right = (right + self._number(kind, turn, hex(left))) % sizes[1]
+            else:
+                left = (left + self._number(kind, turn, hex(right))) % sizes[0]
+        return left, right
+
     def permuted(self, kind: str, digits: str, valid: Callable[[str], bool]) -> str:
         """A keyed permutation of the digit strings of this length that are ``valid``, if this one is.
 
-        A Feistel network permutes all strings of the length; repeating it
-        until the result is valid permutes the valid ones.
+        Permuting all strings of the length until the result is valid
+        permutes the valid ones.
         """
-        half = len(digits) // 2
+        half, n = len(digits) // 2, len(digits)
         bounded = valid(digits)
         while True:
-            left, right = digits[:half], digits[half:]
-            for turn in range(8):
-                if turn % 2:
-                    right = str((int(right) + self._number(kind, turn, left)) % 10 ** len(right)).zfill(len(right))
-                else:
-                    left = str((int(left) + self._number(kind, turn, right)) % 10 ** len(left)).zfill(len(left))
-            digits = left + right
+            left, right = self._turned(kind, int(digits[:half] or 0), int(digits[half:]), (10 ** half, 10 ** (n - half)))
+            digits = (str(left).zfill(half) if half else "") + str(right).zfill(n - half)
             if not bounded or valid(digits):
                 return digits
 
     def name(self, part: str, gender: str) -> str:
+        """Names of up to 10 Latin or 9 Cyrillic letters get 8 syllables, longer ones and those with other letters more."""
+        plain = part.lower()
         script = "cyrillic" if re.search("[А-яЁё]", part) else "latin"
-        number = self._number("name", self.attempt, part.lower())
-        word = "".join(_SYLLABLES[script][(number >> 4 * i) & 15] for i in range(8)) + _ENDINGS[script, gender]
+        letters = _LETTERS[script]
+        if all(c in letters for c in plain):
+            number, size = _number_of([letters.index(c) + 1 for c in plain], [len(letters) + 1] * len(plain)), 8
+        else:
+            number, size = int.from_bytes(plain.encode(), "big"), 12
+        while number >> 6 * size:
+            size += 8
+        half = 1 << 3 * size
+        left, right = self._turned(f"name {script} {size}", *divmod(number, half), (half, half))
+        word = "".join(_SYLLABLES[script][i] for i in _digits_of(left * half + right, [64] * size)) + _ENDINGS[script, gender]
         return word.upper() if part.isupper() and len(part) > 1 else word.capitalize()
 
     def characters(self, kind: str, value: str) -> str:
-        """Digits, capitals and small letters each for their own; hexadecimal strings stay hexadecimal."""
-        small = "abcdef" if re.fullmatch("[0-9a-f]+", value) else "abcdefghijklmnopqrstuvwxyz"
-        out, number = [], 0
-        for i, c in enumerate(value):
-            if i % 16 == 0:
-                number = self._number(kind, self.attempt, i, value)
-            number, pick = divmod(number, 7800)
-            letters = "0123456789" if c.isdigit() else small if c.islower() else small.upper() if c.isupper() else c
-            out.append(letters[pick % len(letters)])
-        return "".join(out)
+        """A keyed permutation of the strings with letters, capitals and digits at the same places.
+
+        Hexadecimal strings stay hexadecimal, and no other string becomes one
+        or gets the prefix of an access key.
+        """
+        hexadecimal = re.compile("[0-9a-f]+").fullmatch
+        bounded = bool(hexadecimal(value))
+        alphabets = ["abcdef" if bounded and c.isalpha() else _alike(c) for c in value]
+        shape = "\x1f".join([kind, "hex" if bounded else "", *(a[0] for a in alphabets)])
+        half = len(value) // 2
+        while True:
+            halves = [value[:half], value[half:]]
+            for turn in range(8):
+                side = turn % 2
+                seed = self._number(shape, turn, halves[1 - side]).to_bytes(32, "big")
+                shifts = np.frombuffer(hashlib.shake_256(seed).digest(4 * len(halves[side])), "<u4").tolist()
+                own = alphabets[half:] if side else alphabets[:half]
+                halves[side] = "".join(a[(a.index(c) + s) % len(a)] for a, c, s in zip(own, halves[side], shifts))
+            value = "".join(halves)
+            if bool(hexadecimal(value)) == bounded and (kind != "secret" or not value.startswith("AKIA")):
+                return value
 
     def of(self, kind: str, value: str) -> str:
         """The surrogate of a value as it is written in a text."""
@@ -99,12 +152,12 @@ class Surrogates:
         if kind == "email":
             local, _, domain = value.rpartition("@")
             labels = domain.lower().split(".")
-            words = [self._number("mail", self.attempt, local.lower(), domain.lower()), self._number("domain", self.attempt, *labels)]
-            mailbox, host = ("".join(_SYLLABLES["latin"][(w >> 4 * i) & 15] for i in range(n)) for w, n in zip(words, (12, 8)))
+            words = [self._number("mail", local.lower(), domain.lower()), self._number("domain", *labels)]
+            mailbox, host = ("".join(_SYLLABLES["latin"][(w >> 6 * i) & 63] for i in range(n)) for w, n in zip(words, (8, 6)))
             # Below the domains that are reserved for examples nobody can be reached.
             return f"{mailbox}@{host}.example.{labels[-1] if labels[-1] in ('com', 'net', 'org') else 'com'}"
         if kind == "secret":
-            return self.characters(kind, value) if not value.startswith("AKIA") else "AKIA" + self.characters(kind, value[4:])
+            return self.characters(kind, value) if not value.startswith("AKIA") else "AKIA" + self.characters("access key", value[4:])
         if kind == "ip":
             octets = "".join(o.zfill(3) for o in value.split("."))
             split = lambda d: [int(d[i:i + 3]) for i in (0, 3, 6, 9)]
@@ -145,16 +198,6 @@ def replace_entities(text: str, surrogates: Surrogates) -> str:
     return "".join([*out, text[at:]])
 
 
-def _distinct_values(surrogates: Surrogates):
-    def values(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = {(kind, text[a:b]) for text in batch["text"] for kind, a, b in find_entities(text)}
-            drawn = [(kind, value, surrogates.of(kind, value)) for kind, value in found if kind in ("person", "email", "secret")]
-            yield pd.DataFrame([(k, v.lower() if k != "secret" else v, s.lower() if k != "secret" else s) for k, v, s in drawn],
-                               columns=["kind", "value", "surrogate"])
-    return values
-
-
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the entities in ``text`` replaced; all other columns and rows stay as they are.
 
@@ -162,13 +205,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     access keys, labelled passwords and tokens, and names after a form of
     address are replaced.  Null and empty texts stay so.
     """
-    for attempt in count():
-        surrogates = Surrogates(key, attempt)
-        drawn = docs.where("text is not null").select("text").mapInPandas(
-            _distinct_values(surrogates), "kind string, value string, surrogate string")
-        shared = drawn.groupBy("kind", "surrogate").agg(F.min("value").alias("a"), F.max("value").alias("b")).where("a != b")
-        if shared.isEmpty():
-            break
+    surrogates = Surrogates(key)
 
     @F.pandas_udf("string")
     def replaced(text: pd.Series) -> pd.Series:
