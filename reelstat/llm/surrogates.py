@@ -28,17 +28,30 @@ from reelstat.sources.tables import read_table
 TITLES = {"Mr": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f",
           "Madame": "f", "Señora": "f", "Господин": "m", "Госпожа": "f", "Dr": "n", "Prof": "n"}
 
-_NAME = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+"
+# Words before a name without a form of address.
+CUES = ["name is", "name:", "signed by", "signed:", "written by", "author:", "patient:", "sincerely,", "regards,",
+        "name ist", "ich heiße", "freundlichen grüßen", "je m'appelle", "mon nom est", "nom :", "cordialement,",
+        "me llamo", "nombre es", "nombre:", "atentamente,", "меня зовут", "имя:", "с уважением,"]
+
+_CAPITAL = r"[^\W\d_a-zß-öø-ÿа-я]"
+_NAME = rf"{_CAPITAL}[^\W\d_]+"
+_FULL_NAME = rf"(?:{_CAPITAL}\. ?){{0,3}}{_NAME}(?:[ -](?:{_CAPITAL}\. )?{_NAME}){{0,2}}"
+_TITLE = rf"(?:{'|'.join(TITLES)})\b\.? "
 ENTITIES = re.compile("|".join([
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})",
     r"(?P<secret>\bAKIA[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|token|secret|api_?key)\b\"?\s?[=:]\s?[\"']?)(?P<value>[^\s\"',;]{8,}))",
     r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))",
-    r"(?P<card>(?<!\d)[3-6]\d{3}(?:[ -]?\d{4}){3}(?!\d))",
+    r"(?P<card>(?<!\d)(?:[2-6]\d{3}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{4,5}|[3-6]\d{11,18})(?!\d))",
     r"(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d))",
     r"(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))",
-    rf"(?P<person>\b(?:{'|'.join(TITLES)})\b\.? {_NAME}(?:[ -]{_NAME}){{0,2}})"]))
+    rf"(?P<person>\b(?:{_TITLE})+{_FULL_NAME})",
+    rf"(?i:\b(?:{'|'.join(CUES)}))\s+(?P<name>(?!{_TITLE}){_FULL_NAME})"]))
+_TITLES = re.compile(f"(?:{_TITLE})+")
+_NAME_WORD = re.compile(rf"\b{_NAME}\b")
+_LAST_GROUP = re.compile(r"[ -]\d{1,3}(?!\d)")
 _DIGIT_OR_AT = re.compile("[0-9@]")
 _HINTS = [*TITLES, "AKIA", "=", ":"]
+_CUE_HINTS = [cue for cue in CUES if ":" not in cue]
 
 _SYLLABLES = {"latin": [c + v for c in "bdfghjklmnprstvz" for v in "aeio"],
               "cyrillic": [c + v for c in "бвгджзклмнпрстфх" for v in "аеио"]}
@@ -143,12 +156,14 @@ class Surrogates:
             if bool(hexadecimal(value)) == bounded and (kind != "secret" or not value.startswith("AKIA")):
                 return value
 
-    def of(self, kind: str, value: str) -> str:
-        """The surrogate of a value as it is written in a text."""
-        if kind == "person":
-            title, *names = re.split(r"(?<=[ -])|(?=[ -])", value)
-            gender = TITLES[title.rstrip(".")]
-            return title + "".join(n if n in " -" else self.name(n, gender) for n in names)
+    def of(self, kind: str, value: str, genders: dict[str, str] | None = None) -> str:
+        """The surrogate of a value as it is written in a text; ``genders`` are those of names without title."""
+        if kind in ("person", "name"):
+            titles = _TITLES.match(value) if kind == "person" else None
+            start = titles.end() if titles else 0
+            gender = _gender(value[:start]) if titles else None
+            return value[:start] + re.sub(r"[^\W\d_]+", lambda m: self.characters("initial", m[0]) if len(m[0]) == 1 else self.name(
+                m[0], gender or (genders or {}).get(m[0].lower(), "n")), value[start:])
         if kind == "email":
             local, _, domain = value.rpartition("@")
             labels = domain.lower().split(".")
@@ -165,11 +180,15 @@ class Surrogates:
             kept = outside(split(octets))
             return ".".join(map(str, split(self.permuted(kind, octets, lambda d: max(split(d)) < 256 and outside(split(d)) == kept))))
         digits = re.sub(r"\D", "", value)
-        fixed = 1 if kind == "card" else max(0, len(digits) - 10) if kind == "phone" else 0
+        if kind == "card":
+            # Ranges narrower than a first digit keep the four that tell them.
+            fixed = 1 if len(digits) == 16 and digits[0] != "2" else 4
+        else:
+            fixed = max(0, len(digits) - 10) if kind == "phone" else 0
         head = digits[:fixed]
         if kind == "card":
             real = passes_check_digit(digits)
-            rest = self.permuted(kind + head, digits[1:], lambda d: passes_check_digit(head + d) == real)
+            rest = self.permuted(kind + head, digits[fixed:], lambda d: passes_check_digit(head + d) == real)
         else:
             rest = self.permuted(kind + head, digits[fixed:], lambda d: d[0] not in "01" and d[3] not in "01")
         new = iter(head + rest)
@@ -182,18 +201,74 @@ def passes_check_digit(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
 
 
-def find_entities(text: str) -> Iterator[tuple[str, int, int]]:
-    """(kind, start, end) of every entity; of a labelled secret only its value."""
-    if _DIGIT_OR_AT.search(text) or any(hint in text for hint in _HINTS):
-        for match in ENTITIES.finditer(text):
-            part = "value" if match["value"] else 0
-            yield match.lastgroup if match.lastgroup != "value" else "secret", match.start(part), match.end(part)
+def _gender(titles: str) -> str:
+    """The gender that one of the titles tells."""
+    return next((g for t in titles.replace(".", " ").split() if (g := TITLES[t]) != "n"), "n")
+
+
+def _card_end(text: str, start: int, end: int) -> int:
+    """Where the card number found here ends; ``start`` if it is none.
+
+    Sixteen digits from 3 to 6 count even when mistyped; numbers of other
+    lengths and ranges must pass the check digit.
+    """
+    digits = re.sub(r"\D", "", text[start:end])
+    more = _LAST_GROUP.match(text, end)
+    if len(digits) == 16 and more and not passes_check_digit(digits) and passes_check_digit(digits + more[0][1:]):
+        return more.end()
+    usual = len(digits) == 16 and digits[0] != "2"
+    known = digits[0] != "2" or "2221" <= digits[:4] <= "2720"
+    return end if usual or known and passes_check_digit(digits) else start
+
+
+def _name_genders(text: str, entities: list[tuple[str, int, int]]) -> dict[str, str]:
+    """The parts of all names in small letters, each with the gender of its first title that tells one."""
+    genders: dict[str, str] = {}
+    for kind, start, end in entities:
+        if kind in ("person", "name"):
+            titles = _TITLES.match(text, start, end) if kind == "person" else None
+            gender = _gender(titles[0]) if titles else "n"
+            for part in _NAME_WORD.findall(text, titles.end() if titles else start, end):
+                if genders.get(part.lower(), "n") == "n":
+                    genders[part.lower()] = gender
+    return genders
+
+
+def find_entities(text: str) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of every entity in order; of a labelled secret only its value.
+
+    Parts of a name found by a title or cue are found wherever they stand
+    again as whole words with a capital.
+    """
+    found: list[tuple[str, int, int]] = []
+    if not (_DIGIT_OR_AT.search(text) or any(hint in text for hint in _HINTS)):
+        small = text.lower()
+        if not any(hint in small for hint in _CUE_HINTS):
+            return found
+    for match in ENTITIES.finditer(text):
+        kind = "secret" if match["value"] else match.lastgroup
+        start, end = match.span("value" if match["value"] else kind)
+        if kind == "card":
+            end = _card_end(text, start, end)
+        if end > start:
+            found.append((kind, start, end))
+    names = _name_genders(text, found)
+    if not names:
+        return found
+    out, at = [], 0
+    for entity in [*found, ("", len(text), len(text))]:
+        out += [("name", *m.span()) for m in _NAME_WORD.finditer(text, at, entity[1]) if m[0].lower() in names]
+        out.append(entity)
+        at = entity[2]
+    return out[:-1]
 
 
 def replace_entities(text: str, surrogates: Surrogates) -> str:
     out, at = [], 0
-    for kind, start, end in find_entities(text):
-        out += [text[at:start], surrogates.of(kind, text[start:end])]
+    entities = find_entities(text)
+    genders = _name_genders(text, entities)
+    for kind, start, end in entities:
+        out += [text[at:start], surrogates.of(kind, text[start:end], genders)]
         at = end
     return "".join([*out, text[at:]])
 
@@ -203,7 +278,8 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     Mail addresses, phone, card and social security numbers, IPv4 addresses,
     access keys, labelled passwords and tokens, and names after a form of
-    address are replaced.  Null and empty texts stay so.
+    address or a cue such as "my name is" are replaced, with all later and
+    earlier mentions of their parts in the same text.  Null and empty texts stay so.
     """
     surrogates = Surrogates(key)
 
