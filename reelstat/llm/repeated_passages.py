@@ -10,6 +10,11 @@ Before anything is sent, a task drops packed strings that it has seen in a
 smaller document: all their windows are known to be repeats.  A passage shared
 by very many documents so leaves each task once.  Strings for one bucket are
 compressed together.
+
+A minimiser that would overfill a bucket, such as a byline with other words
+around it each time, is found beforehand from a sample.  Its windows travel
+singly, as two hashes each, to buckets by their own hash: equal windows still
+meet, and the others spread over all tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm.words import find_words, mix, run_hashes, text_slices, word_windows
+from reelstat.llm.words import Words, find_words, mix, run_hashes, text_slices, word_windows
 from reelstat.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -32,6 +37,10 @@ MINIMISER_WORDS = 3
 BUCKET_BYTES = 6_000_000
 PACKED_GROWTH = 3
 
+# Text from which frequent minimisers are found: this share, but not less than this much.  It decides only where windows meet.
+SAMPLE_SHARE = 1 / 16
+SAMPLE_BYTES = 64_000_000
+
 _SECOND_SALT = np.uint64(0xD6E8FEB86659FD93)
 _SENT_DDL = "bucket int, packed binary, doc_id long, first int, words int"
 _SENT = pa.schema([("bucket", pa.int32()), ("packed", pa.binary()), ("doc_id", pa.int64()),
@@ -54,24 +63,76 @@ def _runs(doc_id: np.ndarray, start: np.ndarray, words: int) -> tuple[np.ndarray
     return doc_id[first], start[first], start[last[:len(first)]] + words - start[first]
 
 
-def _packer(buckets: int):
+def _super_k_mers(words: Words) -> tuple[np.ndarray, ...]:
+    """Start and hash of each window, and minimiser, first and last window of each run of windows that share one."""
+    starts, windows = word_windows(words, WINDOW_WORDS)
+    if not len(starts):
+        return starts, windows, windows, starts, starts
+    at_word = np.arange(len(words.hashes) - MINIMISER_WORDS + 1)
+    smallest = run_hashes(words.hashes, at_word, at_word + MINIMISER_WORDS)
+    for step in (1, 2, 4, 3):  # minima over 2, 4, 8 and all 11 runs of a window
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+    minimiser = smallest[starts]
+    new = np.append(True, (minimiser[1:] != minimiser[:-1]) | (np.diff(starts) > 1))
+    first = np.flatnonzero(new)
+    return starts, windows, minimiser[first], first, np.append(first[1:], len(starts)) - 1
+
+
+def _minimiser_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, _, text, offsets in text_slices(batch["text"], 3 << 20):
+            words = find_words(text, offsets)
+            starts, _, minimiser, first, last = _super_k_mers(words)
+            if len(starts):
+                size = words.ends[starts[last] + WINDOW_WORDS - 1] - words.starts[starts[first]]
+                distinct, at = np.unique(minimiser, return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(
+                    np.bincount(at, size).astype(np.int64))], ["minimiser", "bytes"])
+
+
+def _frequent_minimisers(docs: DataFrame, size: int) -> np.ndarray:
+    """Minimisers whose strings would fill a bucket by themselves."""
+    share = min(1.0, max(SAMPLE_SHARE, SAMPLE_BYTES / max(size, 1)))
+    sample = docs if share == 1 else docs.sample(share, seed=13)
+    found = (sample.select("text").mapInArrow(_minimiser_bytes, "minimiser long, bytes long")
+             .groupBy("minimiser").agg(F.sum("bytes").alias("bytes"))
+             .where(F.col("bytes") * PACKED_GROWTH > share * BUCKET_BYTES).select("minimiser").toArrow())
+    return found["minimiser"].to_numpy().astype(np.int64).view(np.uint64)
+
+
+def _known(window: np.ndarray, second: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order by window, and which windows in it also start in a smaller document."""
+    order = np.lexsort((owner, second, window))
+    new = np.append(True, (np.diff(window[order]) != 0) | (np.diff(second[order]) != 0))[:len(order)]
+    lead = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    return order, owner[order] > owner[order[lead]]
+
+
+def _found_batch(owner: np.ndarray, place: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Windows known to be repeats, as stretches."""
+    found = _runs(owner, place, WINDOW_WORDS)
+    return pa.RecordBatch.from_arrays([
+        pa.array((found[0] % buckets).astype(np.int32)), pa.nulls(len(found[0]), pa.binary()),
+        *(pa.array(x, t) for x, t in zip(found, (pa.int64(), pa.int32(), pa.int32())))], schema=_SENT)
+
+
+def _packed_batch(bucket: np.ndarray, packed: list[bytes]) -> pa.RecordBatch:
+    n = len(packed)
+    return pa.RecordBatch.from_arrays([
+        pa.array(bucket.astype(np.int32)), pa.array(packed, pa.binary()), pa.nulls(n, pa.int64()),
+        pa.nulls(n, pa.int32()), pa.nulls(n, pa.int32())], schema=_SENT)
+
+
+def _packer(buckets: int, frequent: np.ndarray):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for at, end, text, offsets in text_slices(batch["text"], 3 << 20):
                 words = find_words(text, offsets)
-                starts, windows = word_windows(words, WINDOW_WORDS)
+                starts, windows, minimiser, first, last = _super_k_mers(words)
                 if not len(starts):
                     continue
-                at_word = np.arange(len(words.hashes) - MINIMISER_WORDS + 1)
-                smallest = run_hashes(words.hashes, at_word, at_word + MINIMISER_WORDS)
-                for step in (1, 2, 4, 3):  # minima over 2, 4, 8 and all 11 runs of a window
-                    smallest = np.minimum(smallest[:-step], smallest[step:])
-                minimiser = smallest[starts]
-                new = np.append(True, (minimiser[1:] != minimiser[:-1]) | (np.diff(starts) > 1))
-                first = np.flatnonzero(new)
-                last = np.append(first[1:], len(starts)) - 1
                 word, count = starts[first], starts[last] + WINDOW_WORDS - starts[first]
                 row = np.searchsorted(words.bounds, word, "right") - 1
                 owner, place = ids[at:end][row], word - words.bounds[row]
@@ -87,13 +148,32 @@ def _packer(buckets: int):
                 if len(repeat):
                     spans = count[repeat] - WINDOW_WORDS + 1
                     window = np.repeat(place[repeat] - np.cumsum(spans) + spans, spans) + np.arange(spans.sum())
-                    found = _runs(np.repeat(owner[repeat], spans), window, WINDOW_WORDS)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array((found[0] % buckets).astype(np.int32)), pa.nulls(len(found[0]), pa.binary()),
-                        *(pa.array(x, t) for x, t in zip(found, (pa.int64(), pa.int32(), pa.int32())))], schema=_SENT)
+                    yield _found_batch(np.repeat(owner[repeat], spans), window, buckets)
 
                 sent = order[~known]
-                bucket = (mix(minimiser[first[sent]]) % np.uint64(buckets)).astype(np.int32)
+                single = np.isin(minimiser[sent], frequent)
+                if single.any():
+                    alone, sent = sent[single], sent[~single]
+                    spans = last[alone] - first[alone] + 1
+                    at_window = np.arange(spans.sum()) + np.repeat(first[alone] - np.cumsum(spans) + spans, spans)
+                    begin, window, own = starts[at_window], windows[at_window], np.repeat(owner[alone], spans)
+                    where = (begin - np.repeat(words.bounds[row[alone]], spans)).astype(np.int32)
+                    second = run_hashes(words.hashes ^ _SECOND_SALT, begin, begin + WINDOW_WORDS)
+                    order, known = _known(window, second, own)
+                    if known.any():
+                        yield _found_batch(own[order[known]], where[order[known]], buckets)
+                    order = order[~known]
+                    bucket = mix(window[order]) % np.uint64(buckets)
+                    by_bucket = np.argsort(bucket, kind="stable")
+                    order, bucket = order[by_bucket], bucket[by_bucket]
+                    cuts = np.flatnonzero(np.append(True, np.diff(bucket) > 0))
+                    # A count below zero tells hashes from text.
+                    yield _packed_batch(bucket[cuts], [compress(b"".join([
+                        np.int64(-len(w)).tobytes(), window[w].tobytes(), second[w].tobytes(), own[w].astype(np.int64).tobytes(),
+                        where[w].tobytes()])) for w in np.split(order, cuts[1:])])
+                if not len(sent):
+                    continue
+                bucket = (mix(minimiser[sent]) % np.uint64(buckets)).astype(np.int32)
                 by_bucket = np.argsort(bucket, kind="stable")
                 sent, bucket = sent[by_bucket], bucket[by_bucket]
                 cuts = np.flatnonzero(np.append(True, np.diff(bucket) > 0))
@@ -105,10 +185,7 @@ def _packer(buckets: int):
                         np.int64(len(s)).tobytes(), owner[s].astype(np.int64).tobytes(),
                         place[s].astype(np.int32).tobytes(), size.astype(np.int32).tobytes(),
                         _gather(text, begin, size).tobytes()])))
-                n = len(packed)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(bucket[cuts]), pa.array(packed, pa.binary()), pa.nulls(n, pa.int64()),
-                    pa.nulls(n, pa.int32()), pa.nulls(n, pa.int32())], schema=_SENT)
+                yield _packed_batch(bucket[cuts], packed)
     return pack
 
 
@@ -119,6 +196,13 @@ def _sort_bucket(table: pa.Table) -> pa.Table:
     for packed in table["packed"].drop_null():
         data = zstandard.ZstdDecompressor().decompress(packed.as_py())
         n = int(np.frombuffer(data, np.int64, 1)[0])
+        if n < 0:
+            window, second = np.frombuffer(data, np.uint64, -2 * n, 8).reshape(2, -n)
+            hashes.append(window)
+            seconds.append(second)
+            owners.append(np.frombuffer(data, np.int64, -n, 8 - 16 * n))
+            places.append(np.frombuffer(data, np.int32, -n, 8 - 24 * n))
+            continue
         owner = np.frombuffer(data, np.int64, n, 8)
         place, size = np.frombuffer(data, np.int32, 2 * n, 8 + 8 * n).reshape(2, n)
         words = find_words(np.frombuffer(data, np.uint8, offset=8 + 16 * n), np.append(0, np.cumsum(size, dtype=np.int64)))
@@ -134,24 +218,26 @@ def _sort_bucket(table: pa.Table) -> pa.Table:
     order = np.argsort(window)
     same = window[order][1:] == window[order][:-1]
     order = order[np.append(same, False) | np.append(False, same)]
-    order = order[np.lexsort((owner[order], second[order], window[order]))]
-    new = np.append(True, (np.diff(window[order]) != 0) | (np.diff(second[order]) != 0))[:len(order)]
-    lead = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-    repeat = order[owner[order] > owner[order[lead]]]
+    by_window, repeated = _known(window[order], second[order], owner[order])
+    repeat = order[by_window[repeated]]
     found = _runs(owner[repeat], place[repeat], WINDOW_WORDS)
     return pa.concat_tables([known, pa.table([found[0], found[1].astype(np.int32), found[2].astype(np.int32)],
                                              schema=known.schema)])
 
 
+def deal_windows(docs: DataFrame) -> DataFrame:
+    """Packed windows of ``docs`` (doc_id, text) by ``bucket``; equal windows share one."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return docs.mapInArrow(_packer(1 + size * PACKED_GROWTH // BUCKET_BYTES, _frequent_minimisers(docs, size)), _SENT_DDL)
+
+
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """(doc_id, first, words): stretches of words covered by windows that also start in a smaller doc_id.
 
     ``first`` counts words from 0.  Stretches of one document may overlap.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return (docs.mapInArrow(_packer(1 + size * PACKED_GROWTH // BUCKET_BYTES), _SENT_DDL)
-            .groupBy("bucket").applyInArrow(_sort_bucket, "doc_id long, first int, words int"))
+    return deal_windows(docs).groupBy("bucket").applyInArrow(_sort_bucket, "doc_id long, first int, words int")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

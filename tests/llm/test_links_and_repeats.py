@@ -8,14 +8,17 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from reelstat.llm import near_duplicates
+from reelstat.llm import near_duplicates, repeated_passages
 from reelstat.llm.benchmark_overlap import find_overlaps
 from reelstat.llm.components import components
 from reelstat.llm.line_frequency import judge_documents
 from reelstat.llm.near_duplicates import link_documents
-from reelstat.llm.repeated_passages import remove_repeats
+from reelstat.llm.repeated_passages import deal_windows, remove_repeats
+from reelstat.llm.words import find_words, run_hashes
 
 DOCS = "doc_id long, text string, lang string, n_words string, component_id string"
 
@@ -90,7 +93,9 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 10 for i in range(10, 61)} | {2: 2, 3: 2}
 
 
-def test_repeated_passages(docs, rows):
+@pytest.mark.parametrize("bucket_bytes", [6_000_000, 3_000])
+def test_repeated_passages(docs, rows, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", bucket_bytes)
     first = {}
     for i, t in rows:
         w = _words(t)
@@ -105,6 +110,19 @@ def test_repeated_passages(docs, rows):
     assert got == want and sum(w[1] > 0 for w in want.values()) > 10
 
 
+def test_a_common_run_of_words_spreads_over_buckets(spark, monkeypatch):
+    """A byline with other words around it in every document does not fill one bucket."""
+    monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 20_000)
+    names = [f"by{i} our{i} staff{i}" for i in range(3000)]
+    words = find_words(np.frombuffer(" ".join(names).encode(), np.uint8), np.array([0, len(" ".join(names))]))
+    at = np.arange(0, 9000, 3)
+    byline = names[int(np.argmin(run_hashes(words.hashes, at, at + 3)))]  # the smallest hash, so windows go by it
+    texts = [" ".join([*(f"a{i}x{k}" for k in range(10)), byline, *(f"b{i}x{k}" for k in range(10))]) for i in range(2000)]
+    sent = deal_windows(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    sizes = [r.n for r in sent.groupBy("bucket").agg(F.sum(F.octet_length("packed")).alias("n")).collect()]
+    assert len(sizes) > 20 and max(sizes) < 0.2 * sum(sizes)
+
+
 def test_benchmark_overlap(spark, docs, rows):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lower(t))
     items = [(1, rows[10][1]), (12, " ".join(split(rows[30][1])[3:25]).title()), (3, "ONE, two"), (4, None), (5, "!?"), (1, rows[10][1])]
