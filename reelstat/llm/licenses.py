@@ -6,6 +6,10 @@ of a template after the one before, so every notice lies inside some window.
 A window and its notice share at least a quarter of their shingles; with 48
 one-register bands the chance that none agrees is below one in a million.
 Windows that agree with a template are then checked on their exact shingles.
+Where notices differ in little more than a version, the closest one counts.
+
+Licences are also found by their names: short forms, full names with versions,
+identifiers and addresses, each of which must match word for word.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.llm.words import PUNCTUATION, find_words, shingle_sets, text_slices, word_windows
+from reelstat.llm.words import PUNCTUATION, find_words, run_hashes, shingle_sets, text_slices, word_windows
 from reelstat.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -32,14 +36,85 @@ TEMPLATES = {
     "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0",
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
+    "gpl-2.0-program": "This program is free software; you can redistribute it and/or modify it under the terms of the "
+                       "GNU General Public License as published by the Free Software Foundation; either version 2 of "
+                       "the License, or (at your option) any later version",
     "gpl-3.0-program": "This program is free software: you can redistribute it and/or modify it under the terms of the "
                        "GNU General Public License as published by the Free Software Foundation, either version 3 of "
                        "the License, or (at your option) any later version",
+    "lgpl-2.1-library": "This library is free software; you can redistribute it and/or modify it under the terms of the "
+                        "GNU Lesser General Public License as published by the Free Software Foundation; either version "
+                        "2.1 of the License, or (at your option) any later version",
+    "lgpl-3.0-program": "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                        "GNU Lesser General Public License as published by the Free Software Foundation, either version "
+                        "3 of the License, or (at your option) any later version",
+    "agpl-3.0-program": "This program is free software: you can redistribute it and/or modify it under the terms of the "
+                        "GNU Affero General Public License as published by the Free Software Foundation, either version "
+                        "3 of the License, or (at your option) any later version",
+    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "epl-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "unlicense": "This is free and unencumbered software released into the public domain",
+    "zlib": "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+            "held liable for any damages arising from the use of this software",
     "mit": "Released under the MIT License",
     "mit-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                       "associated documentation files, to deal in the Software without restriction",
 }
 
+# Names of licences that come in versions.
+_VERSIONED = {
+    "gpl": (["GNU General Public License", "GNU Public License", "GPL"], ["1.0", "2.0", "3.0"]),
+    "lgpl": (["GNU Lesser General Public License", "GNU Library General Public License", "Lesser GPL", "LGPL"], ["2.0", "2.1", "3.0"]),
+    "agpl": (["GNU Affero General Public License", "Affero GPL", "AGPL"], ["3.0"]),
+    "apache": (["Apache License", "Apache Software License", "ASL"], ["1.1", "2.0"]),
+    "mpl": (["Mozilla Public License", "MPL"], ["1.0", "1.1", "2.0"]),
+    "epl": (["Eclipse Public License", "EPL"], ["1.0", "2.0"]),
+}
+_CREATIVE_COMMONS = {
+    "by": "Attribution", "by-sa": "Attribution ShareAlike", "by-nd": "Attribution NoDerivatives", "by-nc": "Attribution NonCommercial",
+    "by-nc-sa": "Attribution NonCommercial ShareAlike", "by-nc-nd": "Attribution NonCommercial NoDerivatives"}
+_OTHER_NAMES = {
+    "mit": ["MIT License", "MIT Licence", "MIT-licensed", "licensed under MIT", "released under MIT", "License-Identifier: MIT"],
+    "isc": ["ISC License", "ISC Licence", "ISC-licensed", "licensed under ISC", "License-Identifier: ISC"],
+    "bsd": ["BSD License", "BSD Licence", "BSD-licensed"],
+    "bsd-2-clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD License", "FreeBSD License"],
+    "bsd-3-clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License"],
+    "apache-2.0": ["Apache 2.0 License", "Apache 2 License", "licensed under Apache 2.0", "License-Identifier: Apache-2.0",
+                   "apache.org/licenses/LICENSE-2.0"],
+    "cc0-1.0": ["CC0 1.0", "CC0 license", "under CC0", "Creative Commons Zero", "creativecommons.org/publicdomain/zero/1.0"],
+    "unlicense": ["the Unlicense", "License-Identifier: Unlicense", "unlicense.org"],
+    "zlib": ["zlib License", "License-Identifier: Zlib"],
+    "bsl-1.0": ["Boost Software License", "License-Identifier: BSL-1.0"],
+}
+
+
+def _license_names() -> dict[str, str]:
+    """Licence by name, for every usual way to write name and version."""
+    names = {name: licence for licence, several in _OTHER_NAMES.items() for name in several}
+    for family, (titles, versions) in _VERSIONED.items():
+        names |= {title: family for title in titles if " " in title}
+        names |= {f"{way} {family}": family for way in ("under the", "licensed under", "released under")}
+        for version in versions:
+            # "2" means 2.0 only where no other version begins with it.
+            major = version[0]
+            short = [major] if version.endswith(".0") and sum(v[0] == major for v in versions) == 1 else []
+            for number in [version, *short]:
+                names |= {f"{title} {v}{number}": f"{family}-{version}" for title in titles for v in ("", "v", "v ", "version ")}
+                names |= {f"version {number} of the {title}": f"{family}-{version}" for title in titles}
+                names[f"{family}v{number}"] = f"{family}-{version}"
+    for code, title in _CREATIVE_COMMONS.items():
+        apart = title.replace("ShareAlike", "Share Alike").replace("NonCommercial", "Non Commercial").replace("NoDerivatives", "No Derivatives")
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            for name in (f"CC {code} {version}", f"CC {code} v{version}", f"Creative Commons {code} {version}", f"Creative Commons {title} {version}",
+                         f"Creative Commons {apart} {version}", f"creativecommons.org/licenses/{code}/{version}"):
+                names[name] = f"cc-{code}-{version}"
+    return names
+
+
+NAMES = _license_names()
+
 _FACTORS = np.random.Generator(np.random.PCG64(48)).integers(0, 1 << 63, BANDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FOUND = pa.schema([("doc_id", pa.int64()), ("license", pa.string()), ("contained", pa.float64()),
                     ("first_word", pa.int64()), ("last_word", pa.int64())])
@@ -82,18 +157,37 @@ def candidate_windows(shingles: np.ndarray, group: Group) -> list[tuple[int, int
     return [(int(t), int(b) * step, (int(b) + width) * step) for t, b in zip(*np.nonzero(agree))]
 
 
-def _scanner(templates: dict[str, str]):
+def group_names(names: dict[str, str]) -> dict[int, tuple[np.ndarray, list[str]]]:
+    """By number of words: sorted hashes of the names, and the licence of each."""
+    groups: dict[int, dict[int, str]] = {}
+    if names:
+        _, _, text, offsets = next(text_slices(pa.array(list(names)), 1 << 30))
+        words = find_words(text, offsets, PUNCTUATION, lower=True)
+        hashes = run_hashes(words.hashes, words.bounds[:-1], words.bounds[1:])
+        for size, h, licence in zip(np.diff(words.bounds).tolist(), hashes.tolist(), names.values()):
+            groups.setdefault(size, {})[h] = licence
+    return {size: (np.array(sorted(g), np.uint64), [g[h] for h in sorted(g)]) for size, g in groups.items()}
+
+
+def _closest(found: dict[tuple[int, str], tuple[float, int, int]]) -> dict[tuple[int, str], tuple[float, int, int]]:
+    """Without notices at whose place another one is found more fully."""
+    rows: dict[int, list[tuple[float, int, int]]] = {}
+    for (row, _), place in found.items():
+        rows.setdefault(row, []).append(place)
+    return {key: (share, before, last) for key, (share, before, last) in found.items()
+            if not any(s > share and -b <= last and -before <= end for s, b, end in rows[key[0]])}
+
+
+def _scanner(templates: dict[str, str], names: dict[str, str]):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = group_templates(templates)
+        groups, by_size = group_templates(templates), group_names(names)
         for batch in batches:
             ids = batch["doc_id"].to_pylist()
             for first, _, text, offsets in text_slices(batch["text"]):
                 words = find_words(text, offsets, PUNCTUATION, lower=True)
                 starts, shingles = word_windows(words, SHINGLE_WORDS)
-                if not len(starts):
-                    continue
                 best: dict[tuple[int, str], tuple[float, int, int]] = {}
-                for group in groups:
+                for group in groups if len(starts) else []:
                     for template, begin, end in candidate_windows(shingles, group):
                         known = np.isin(shingles[begin:end], group.sets[template])
                         places = starts[begin:end][known]
@@ -106,6 +200,18 @@ def _scanner(templates: dict[str, str]):
                             if share >= MIN_CONTAINED:
                                 key = (row, group.names[template])
                                 best[key] = max(best.get(key, found), found)
+                best = _closest(best)
+                for size, (hashes, licences) in by_size.items():
+                    begins, runs = word_windows(words, size)
+                    hits = np.flatnonzero(np.isin(runs, hashes))
+                    rows = np.searchsorted(words.bounds, begins[hits], "right") - 1
+                    for row, begin, which in zip(rows.tolist(), begins[hits].tolist(), np.searchsorted(hashes, runs[hits]).tolist()):
+                        at, key = int(words.bounds[row]), (row, licences[which])
+                        found = (1.0, at - begin, begin + size - 1 - at)
+                        best[key] = max(best.get(key, found), found)
+                # A name without version says nothing new beside one with it.
+                versions = {(row, name.split("-")[0]) for row, name in best if "-" in name}
+                best = {key: found for key, found in best.items() if key[1] not in _VERSIONED or key not in versions}
                 yield pa.RecordBatch.from_pylist([
                     {"doc_id": ids[first + row], "license": name, "contained": share, "first_word": -before, "last_word": last}
                     for (row, name), (share, before, last) in sorted(best.items())], _FOUND)
@@ -116,14 +222,14 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> D
     """One row per row of ``docs`` (doc_id, text) and licence notice that it contains.
 
     ``contained`` is the share of the notice's five-word shingles found
-    together (0.75 at least), ``first_word`` and ``last_word`` their place,
+    together (0.75 at least; 1 for a licence's name), ``first_word`` and ``last_word`` their place,
     counted from 0 in words of letters and digits; of several places the one
-    with the largest share, then the first, is given.  Notices of up to five
-    words must match in full.  Null and empty texts have none; null and
+    with the largest share, then the first, is given.  Notices of five words
+    and names must match in full.  Given ``templates`` replace the known notices and names.  Null and empty texts have none; null and
     repeated ids are kept; other columns are ignored.
     """
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-        _scanner(templates or TEMPLATES), "doc_id long, license string, contained double, first_word long, last_word long")
+        _scanner(templates or TEMPLATES, {} if templates else NAMES), "doc_id long, license string, contained double, first_word long, last_word long")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
