@@ -35,7 +35,7 @@ STRING_BYTES = 200
 ANCHOR_BYTES = 24
 
 # Text that is searched for anchors at once, and that gives one set of runs.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 RUN_BYTES = 16 << 20
 
 # Suffixes that one bucket should hold, and how much longer than the text all suffixes are.
