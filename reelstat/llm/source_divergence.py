@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstat.operators.joins import join_checked
 from reelstat.operators.ranking import top_k
 from reelstat.session import fresh_work_dir
 from reelstat.sources.tables import read_table
@@ -147,7 +148,7 @@ def compare_sources(docs: DataFrame) -> DataFrame:
     kept = kept_terms(docs)
     languages = kept.groupBy("lang").agg(F.count("*").alias("v"), F.sum("n").alias("lang_n"))
     slices = F.greatest(F.lit(1), F.ceil(F.coalesce("v", F.lit(0)) / SLICE_TERMS))
-    uses = kept.join(languages, "lang").select(
+    uses = join_checked(kept, languages, ["lang"]).select(
         "lang", "term", "term_id", "n", "v", "lang_n", F.pmod(F.xxhash64("term"), slices).alias("slice"),
         F.explode("sources").alias("use")).select("*", "use.source", F.col("use.n").alias("source_n")).drop("use")
 
