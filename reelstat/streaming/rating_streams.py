@@ -2,28 +2,25 @@
 
 State lives in each query's checkpoint folder (below the shared folder), so
 a stopped query restarts where it left off.  Aggregates run in ``update``
-mode; each micro-batch appends only its changed rows to a change-log table
-(merged on read, newest batch per key), and a replayed batch writes a new attempt of
-which readers take one, so no row is counted twice and a batch's write
-costs the size of the batch.  When a run ends with ``compact_after`` or
-more batches since the last base, they are folded into a new base version.  Every job here runs to the end of the available input
-(``availableNow``) and returns the sink as a batch DataFrame; the same
+mode: each micro-batch appends the new values of the keys it changed, and a
+read takes the latest batch of each key, so a batch written twice after a stop
+changes nothing.  Every job here runs to the end of the available input
+(``availableNow``) and returns its table as a batch DataFrame; the same
 functions serve a continuously running query with another trigger.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstat import schemas
 from reelstat.functions.columns import epoch_day
 from reelstat.operators.ranking import top_k
 from reelstat.operators.stats import version_order
 from reelstat.sources import rating_exports
-from reelstat.sources.staging import BatchOutputs, ChangeLogTable, VersionedTable
+from reelstat.sources.staging import append_batch, newest_rows, read_if_written
 
 
 def exact_glob(path: str) -> str:
@@ -43,27 +40,6 @@ def ratings_stream(spark: SparkSession, path: str, files_per_trigger: int | None
     return reader.parquet(exact_glob(path))
 
 
-def merge_updates(table: ChangeLogTable) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink for update-mode aggregates: append the batch's changed rows.
-
-    Update mode emits the full current value of every changed key, so the
-    newest batch holding a key is its current row; a replayed batch adds an
-    attempt of which readers take one.
-    """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
-    return sink
-
-
-def replace_snapshot(table: VersionedTable, shape: Callable[[DataFrame], DataFrame]) -> Callable:
-    """foreachBatch sink for complete-mode results: commit ``shape(batch)`` as the new version."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        note = f"batch:{batch_id}"
-        if not table.has_commit(note):
-            table.commit(shape(batch), note=note)
-    return sink
-
-
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -88,41 +64,36 @@ def _run(query_writer, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-COMPACT_AFTER = 16
+def _run_updates(changes: DataFrame, out_root: str, keys: list[str]) -> DataFrame:
+    """Run an aggregate in update mode; returns the current row of every key."""
+    table = f"{out_root}/table"
+    _run(changes.writeStream.outputMode("update").foreachBatch(lambda rows, batch_id: append_batch(rows, table, batch_id)),
+         f"{out_root}/checkpoint")
+    schema = T.StructType([*changes.schema, T.StructField("batch", T.LongType())])
+    return newest_rows(read_if_written(changes.sparkSession, table, schema), keys)
 
 
 def running_rating_counts(spark: SparkSession, source: str, out_root: str,
-                          files_per_trigger: int | None = None,
-                          compact_after: int = COMPACT_AFTER) -> DataFrame:
+                          files_per_trigger: int | None = None) -> DataFrame:
     """Per-movie ratings rows, kept current as rows arrive."""
     counts = ratings_stream(spark, source, files_per_trigger).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"))
-    table = ChangeLogTable(spark, f"{out_root}/table", ["movie_id"])
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge_updates(table)),
-         f"{out_root}/checkpoint")
-    table.compact_if(compact_after)
-    return table.read().select("movie_id", "n_ratings")
+    return _run_updates(counts, out_root, ["movie_id"])
 
 
 def running_latest_ratings(spark: SparkSession, source: str, out_root: str,
-                           files_per_trigger: int | None = None,
-                           compact_after: int = COMPACT_AFTER) -> DataFrame:
+                           files_per_trigger: int | None = None) -> DataFrame:
     """Current rating per (user, movie) whatever the arrival order: greatest ts, then
     non-null rating, then higher rating.  State is one entry per pair, kept in RocksDB."""
     use_disk_backed_state(spark)
     latest = ratings_stream(spark, source, files_per_trigger).groupBy("user_id", "movie_id").agg(
         F.max(F.struct(version_order("ts", "rating").alias("key"), "rating", "ts")).alias("v"))
     rows = latest.select("user_id", "movie_id", F.col("v.rating").alias("rating"), F.col("v.ts").alias("ts"))
-    table = ChangeLogTable(spark, f"{out_root}/table", ["user_id", "movie_id"])
-    _run(rows.writeStream.outputMode("update").foreachBatch(merge_updates(table)),
-         f"{out_root}/checkpoint")
-    table.compact_if(compact_after)
-    return table.read().select("user_id", "movie_id", "rating", "ts")
+    return _run_updates(rows, out_root, ["user_id", "movie_id"])
 
 
 def running_daily_movie_counts(spark: SparkSession, source: str, out_root: str,
-                               files_per_trigger: int | None = None,
-                               compact_after: int = COMPACT_AFTER) -> DataFrame:
+                               files_per_trigger: int | None = None) -> DataFrame:
     """Per UTC day of ``ts`` and movie: rows and mean rating; late rows update their day.
 
     Nothing is dropped, so state grows with days x movies; it is kept in RocksDB.
@@ -133,12 +104,8 @@ def running_daily_movie_counts(spark: SparkSession, source: str, out_root: str,
     daily = dated.groupBy("day", "movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"),
         F.count("rating").alias("n_rated"))
-    table = ChangeLogTable(spark, f"{out_root}/table", ["day", "movie_id"])
-    _run(daily.writeStream.outputMode("update").foreachBatch(merge_updates(table)),
-         f"{out_root}/checkpoint")
-    table.compact_if(compact_after)
-    return table.read().select("day", "movie_id", "n",
-                               (F.col("rating_sum") / F.col("n_rated")).alias("avg_rating"))
+    return _run_updates(daily, out_root, ["day", "movie_id"]).select(
+        "day", "movie_id", "n", (F.col("rating_sum") / F.col("n_rated")).alias("avg_rating"))
 
 
 def running_genre_top(spark: SparkSession, source: str, movies: DataFrame, out_root: str,
@@ -150,16 +117,16 @@ def running_genre_top(spark: SparkSession, source: str, movies: DataFrame, out_r
     per_title = rated.join(in_genre, "movie_id").groupBy("title").agg(
         F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings"))
 
-    def shape(batch: DataFrame) -> DataFrame:
+    def sink(batch: DataFrame, batch_id: int) -> None:
         means = batch.where(F.col("n_ratings") >= min_support).select(
             "title", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"), "n_ratings")
         ranked = top_k(means, k, [F.col("avg_rating").desc(), F.col("title").asc()])
-        return ranked.select(F.col("rank").cast("int"), "title", "avg_rating", "n_ratings")
+        append_batch(ranked.select(F.col("rank").cast("int"), "title", "avg_rating", "n_ratings"), f"{out_root}/table", batch_id)
 
-    table = VersionedTable(spark, f"{out_root}/table")
-    _run(per_title.writeStream.outputMode("complete").foreachBatch(replace_snapshot(table, shape)),
-         f"{out_root}/checkpoint")
-    return table.read()
+    _run(per_title.writeStream.outputMode("complete").foreachBatch(sink), f"{out_root}/checkpoint")
+    rankings = read_if_written(spark, f"{out_root}/table", "rank int, title string, avg_rating double, n_ratings long, batch long")
+    last = rankings.agg(F.max("batch")).first()[0]
+    return rankings.where(F.col("batch") == last).drop("batch").distinct()
 
 
 def watermarked_hourly_counts(spark: SparkSession, source: str, out_root: str, delay: str = "1 day",
@@ -182,60 +149,45 @@ def watermarked_hourly_counts(spark: SparkSession, source: str, out_root: str, d
 
 def running_export_ingest(spark: SparkSession, source: str, out_root: str,
                           files_per_trigger: int | None = None) -> DataFrame:
-    """Parse export lines as they land; valid rows and quarantined lines go to two sinks.
+    """Parse export lines as they land; valid rows and quarantined lines go to two tables.
 
     An export may arrive over several micro-batches: header lines are kept in a
     table of their own, and lines whose header has not come yet are carried
-    from batch to batch until it does.  Each batch's outputs are written once to new
-    folders and recorded per batch id; a replayed batch adds an attempt and
-    readers take one attempt per batch.
+    from batch to batch until it does.  A line's place (path, line_no) is the
+    key of all tables, so a batch written twice after a stop changes nothing.
     """
     reader = spark.readStream.schema(schemas.EXPORT_LINES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     lines = reader.parquet(exact_glob(source))
-    valid = BatchOutputs(spark, f"{out_root}/ratings")
-    quarantine = BatchOutputs(spark, f"{out_root}/quarantine")
-
-    headers = BatchOutputs(spark, f"{out_root}/headers")
-    waiting = BatchOutputs(spark, f"{out_root}/waiting")
     columns = ["path", "line_no", "line"]
 
-    def earlier(outputs: BatchOutputs, condition) -> DataFrame:
-        rows = outputs.read("path string, line_no bigint, line string")
-        return spark.createDataFrame([], schemas.EXPORT_LINES) if rows is None else rows.where(condition).select(columns)
+    def earlier(name: str, condition) -> DataFrame:
+        rows = read_if_written(spark, f"{out_root}/{name}", "path string, line_no long, line string, batch long")
+        return rows.where(condition).select(columns).distinct()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         # Batches after this one may exist when it is replayed; only those before it count.
         is_header = F.col("line_no") == 1
         lines = batch.select(columns)
-        known = earlier(headers, F.col("batch") < batch_id).unionByName(lines.where(is_header))
-        headers.write(lines.where(is_header), batch_id)
-        body = lines.where(~is_header).unionByName(earlier(waiting, F.col("batch") == batch_id - 1))
-        waiting.write(body.join(known.select("path"), "path", "left_anti").select(columns), batch_id)
+        known = earlier("headers", F.col("batch") < batch_id).unionByName(lines.where(is_header))
+        append_batch(lines.where(is_header), f"{out_root}/headers", batch_id)
+        body = lines.where(~is_header).unionByName(earlier("waiting", F.col("batch") == batch_id - 1))
+        append_batch(body.join(known.select("path"), "path", "left_anti").select(columns), f"{out_root}/waiting", batch_id)
         parsed = rating_exports.parse_rating_lines(body.unionByName(known))
-        valid.write(rating_exports.valid_ratings(parsed), batch_id, partition_by=["day"])
-        quarantine.write(rating_exports.quarantined_ratings(parsed), batch_id)
+        append_batch(rating_exports.valid_ratings(parsed), f"{out_root}/ratings", batch_id)
+        append_batch(rating_exports.quarantined_ratings(parsed), f"{out_root}/quarantine", batch_id)
 
     _run(lines.writeStream.foreachBatch(sink), f"{out_root}/checkpoint")
     return read_stream_ingest(spark, out_root)
 
 
 def read_stream_ingest(spark: SparkSession, out_root: str) -> DataFrame:
-    schema = ("user_id bigint, movie_id bigint, rating double, ts bigint, source string, path string, "
-              "line_no bigint, day date")
-    rows = BatchOutputs(spark, f"{out_root}/ratings").read(schema)
-    if rows is None:
-        return spark.createDataFrame([], schemas.INGESTED_RATINGS)
-    return rows.select("user_id", "movie_id", "rating", "ts", "source", "day", "path", "line_no")
+    return read_if_written(spark, f"{out_root}/ratings", schemas.INGESTED_RATINGS).drop("batch").dropDuplicates(["path", "line_no"])
 
 
 def read_stream_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
-    schema = "path string, line_no bigint, line string, reason string"
-    rows = BatchOutputs(spark, f"{out_root}/quarantine").read(schema)
-    if rows is None:
-        return spark.createDataFrame([], schemas.QUARANTINE)
-    return rows.select("path", "line_no", "line", "reason")
+    return read_if_written(spark, f"{out_root}/quarantine", schemas.QUARANTINE).drop("batch").dropDuplicates(["path", "line_no"])
 
 
 DAILY_MOVIE_COUNTS_SQL = """

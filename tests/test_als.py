@@ -12,7 +12,6 @@ from reelstat.functions.columns import dot
 from reelstat.operators import model as als
 from reelstat.plans import recommender
 from reelstat.session import fresh_work_dir
-from reelstat.sources.staging import CommitLog, VersionedTable
 from reelstat.sources.tables import read_movies, read_profiles, read_ratings
 
 
@@ -78,13 +77,12 @@ def test_restart_reuses_saved_model_and_is_idempotent(spark, small_dir):
     tables = [f"{small_dir}/{t}.parquet" for t in ("ratings", "movies", "profiles")]
     first = recommender.run_recommender(spark, *tables, out, resume=True)
     first_rows = sorted(first["recommendations"].collect())
-    saved = CommitLog(spark, f"{out}/model/_complete").records().collect()
-    assert len(saved) == 1
+    finished = lambda: sorted(spark.read.parquet(f"{out}/finished").collect())
+    saved = finished()
+    assert [row.step for row in saved] == ["metrics", "model", "recommendations"]
     second = recommender.run_recommender(spark, *tables, out, resume=True)
     assert sorted(second["recommendations"].collect()) == first_rows
-    assert CommitLog(spark, f"{out}/model/_complete").records().collect() == saved
-    assert VersionedTable(spark, f"{out}/recommendations").current_version() == 0
-    assert VersionedTable(spark, f"{out}/metrics").current_version() == 0
+    assert finished() == saved
 
 
 def test_restart_after_stop_while_writing_recommendations(spark, small_dir, monkeypatch):

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from reelstat.plans import ingest, named_queries
 from reelstat.sources import catalogue_exports, rating_exports
-from reelstat.sources.staging import BatchOutputs, VersionedTable, write_export_files
+from reelstat import schemas
+from reelstat.sources.staging import write_export_files
 from reelstat.sources.tables import read_movie_lines, read_movies, read_rating_lines, read_ratings
 from tests import export_rules as rules
 from tests.conftest import assert_same_rows, spark_rows
@@ -56,39 +57,39 @@ def _latest(versions):
 
 
 def test_ratings_upsert_and_rerun(spark, small_dir):
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="table-"))
-    table.commit(read_ratings(spark, small_dir))
+    table = ingest.table_over(spark, "ratings", f"{small_dir}/ratings.parquet", schemas.RATINGS)
+    root = tempfile.mkdtemp(prefix="table-")
     lines = read_rating_lines(spark, small_dir)
-    merged = ingest.upsert_ratings(spark, table, lines)
+    merged = ingest.upsert_ratings(spark, table, lines, root)
     history = [(r["user_id"], r["movie_id"], r["rating"], r["ts"], 0, None, None)
                for r in pq.read_table(f"{small_dir}/ratings.parquet").to_pylist() if r["rating"] is not None]
     valid, _ = rules.parse_ratings(_rows(small_dir, "rating_lines"))
     incoming = [(v[0], v[1], v[2], v[3], 1, v[6], v[7]) for v in valid]
     want = _latest(history + incoming)
     assert _norm(merged.collect()) == _norm(want)
-    again = ingest.upsert_ratings(spark, table, lines)
+    again = ingest.upsert_ratings(spark, table, lines, root, one_per_pair=True)
     assert _norm(again.collect()) == _norm(want)
     # A later merge of only some files touches only their pairs.
     first_file = sorted(r[0] for r in lines.select("path").distinct().collect())[0]
     part = lines.where(F.col("path") == first_file)
-    third = ingest.upsert_ratings(spark, table, part)
+    third = ingest.upsert_ratings(spark, table, part, root, one_per_pair=True)
     part_valid = [(v[0], v[1], v[2], v[3], 1, v[6], v[7]) for v in valid if v[6] == first_file]
     merged_rows = [(u, m, r, ts, 0, None, None) for u, m, r, ts in want]
     assert _norm(third.collect()) == _norm(_latest(merged_rows + part_valid))
 
 
 def test_movies_upsert_and_rerun(spark, odd_dir):
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="table-"))
-    table.commit(read_movies(spark, odd_dir))
+    table = ingest.table_over(spark, "movies", f"{odd_dir}/movies.parquet", schemas.MOVIES)
+    root = tempfile.mkdtemp(prefix="table-")
     lines = read_movie_lines(spark, odd_dir)
-    merged = ingest.upsert_movies(spark, table, lines)
+    merged = ingest.upsert_movies(spark, table, lines, root)
     want = {r["movie_id"]: (r["movie_id"], r["title"], r["genres"])
             for r in pq.read_table(f"{odd_dir}/movies.parquet").to_pylist()}
     valid, _ = rules.parse_movies(_rows(odd_dir, "movie_lines"))
     for v in sorted(valid, key=lambda v: (v[3], v[4])):
         want[v[0]] = (v[0], v[1], v[2])
     assert Counter(spark_rows(merged)) == Counter(want.values())
-    assert Counter(spark_rows(ingest.upsert_movies(spark, table, lines))) == Counter(want.values())
+    assert Counter(spark_rows(ingest.upsert_movies(spark, table, lines, root))) == Counter(want.values())
 
 
 @pytest.mark.parametrize("files_per_batch", [1, 2])
@@ -111,18 +112,14 @@ def test_stop_between_write_and_record(spark, small_dir, monkeypatch):
     lines = read_rating_lines(spark, small_dir)
     out = tempfile.mkdtemp(prefix="ingest-")
     ingest.ingest_ratings_incrementally(spark, lines, out, files_per_batch=1, max_batches=1)
-    # The next batch's rows are written, then the job stops before its record.
-    original = BatchOutputs.write
+    # The next batch's rows are written, then the job stops before it notes them.
+    def stop(*args):
+        raise RuntimeError("stopped")
 
-    def stop(self, df, batch_id, partition_by=None, record=True):
-        if record:
-            raise RuntimeError("stopped")
-        return original(self, df, batch_id, partition_by, record)
-
-    monkeypatch.setattr(BatchOutputs, "write", stop)
+    monkeypatch.setattr(ingest, "record_finished", stop)
     with pytest.raises(RuntimeError):
         ingest.ingest_ratings_incrementally(spark, lines, out, files_per_batch=1, max_batches=1)
-    monkeypatch.setattr(BatchOutputs, "write", original)
+    monkeypatch.undo()
     ingest.ingest_ratings_incrementally(spark, lines, out, files_per_batch=2)
     want = rating_exports.ratings_csv_ingest(lines)
     assert Counter(spark_rows(ingest.read_incremental(spark, out))) == Counter(spark_rows(want))

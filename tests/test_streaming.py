@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelstat.operators import genres, stats
+from reelstat.plans import streams
 from reelstat.sources import rating_exports
+from reelstat.sources.staging import append_batch, newest_rows, read_if_written
 from reelstat.sources.tables import read_movies, read_rating_lines, read_ratings
 from reelstat.streaming import rating_streams as rs
 from tests.conftest import spark_rows
@@ -117,30 +119,17 @@ def test_stream_ingest_matches_batch(spark, small_dir):
         spark_rows(rating_exports.ratings_quarantine(lines)))
 
 
-def test_change_log_compaction_keeps_result(spark, small_dir, ratings_feed):
-    folder, paths = ratings_feed
-    out = tempfile.mkdtemp(prefix="stream-")
-    _feed(paths, 2)
-    rs.running_latest_ratings(spark, folder, out, files_per_trigger=1)
-    from reelstat.sources.staging import ChangeLogTable
-    table = ChangeLogTable(spark, f"{out}/table", ["user_id", "movie_id"])
-    assert table.compact() is not None
-    _feed(paths, 3)
-    got = rs.running_latest_ratings(spark, folder, out, files_per_trigger=1)
-    want = stats.latest_rating_per_pair(read_ratings(spark, small_dir))
-    assert Counter(spark_rows(got)) == Counter(spark_rows(want))
-    table.compact()
-    assert Counter(spark_rows(table.read().select("user_id", "movie_id", "rating", "ts"))) == Counter(
-        spark_rows(want))
-
-
-def test_automatic_compaction_after_enough_batches(spark, small_dir, ratings_feed):
-    folder, paths = ratings_feed
-    _feed(paths, 3)
+def test_batch_written_twice_changes_nothing(spark):
     out = tempfile.mkdtemp(prefix="stream-")
-    got = rs.running_rating_counts(spark, folder, out, files_per_trigger=1, compact_after=2)
-    from reelstat.sources.staging import ChangeLogTable
-    table = ChangeLogTable(spark, f"{out}/table", ["movie_id"])
-    assert table.pending_batches() == 0
-    want = stats.rating_counts(read_ratings(spark, small_dir))
-    assert Counter(spark_rows(got)) == Counter(spark_rows(want))
+    rows = lambda *rows: spark.createDataFrame(rows, "movie_id long, n long")
+    for batch_id, batch in enumerate([rows((1, 5), (2, 1)), rows((1, 6)), rows((1, 6)), rows((3, None))]):
+        append_batch(batch, out, min(batch_id, 2))
+    append_batch(rows((1, 5), (2, 1)), out, 0)
+    table = read_if_written(spark, out, "movie_id long, n long, batch long")
+    assert sorted(spark_rows(newest_rows(table, ["movie_id"]))) == [(1, 6), (2, 1), (3, None)]
+
+
+def test_registered_watermarked_job(spark, small_dir):
+    counts = streams.stream_watermarked_hourly(spark, small_dir, files_per_trigger=1)
+    assert counts.columns == ["hour_start", "movie_id", "n"]
+    assert counts.where("n < 1").count() == 0
