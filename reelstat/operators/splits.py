@@ -23,6 +23,12 @@ def split_ratings(ratings: DataFrame, seed: int = 42, train_share: int = 80) ->
     return ratings.withColumn("is_train", bucket < train_share)
 
 
+def split_three_ways(ratings: DataFrame, seed: int = 42, fit_share: int = 64, train_share: int = 80) -> DataFrame:
+    """Name each row's ``part``: 'test' as in ``split_ratings``, the training rows 'fit' or 'validation'."""
+    bucket = hash_bucket(split_hash(seed, F.col("user_id"), F.col("movie_id")))
+    return ratings.withColumn("part", F.when(bucket < fit_share, "fit").when(bucket < train_share, "validation").otherwise("test"))
+
+
 SPLIT_RATINGS_SQL = """
 SELECT user_id, movie_id, rating, ts,
        CAST(('0x' || substr(md5('42:' || user_id || ':' || movie_id), 1, 8)) AS BIGINT) % 100 < 80 AS is_train
