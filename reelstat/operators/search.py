@@ -1,7 +1,6 @@
 """The catalogue searches as DataFrame operators.
 
-Constants are parameters with the values of the everyday searches as
-defaults.  The SQL at the end states the same results and serves the tests.
+Constants are parameters with the values of the everyday searches as defaults.
 """
 
 from __future__ import annotations
@@ -84,27 +83,3 @@ def title_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     joined = pairs.join(movies.select("movie_id", "title"), "movie_id")
     return joined.select("title", "rating").distinct().orderBy(
         F.col("rating").desc_nulls_last(), F.col("title").asc())
-
-
-# What each search returns with its default constants, in DuckDB's SQL.
-GENRE_TITLES_SQL = "SELECT title FROM movies WHERE contains(genres, 'Mystery')"
-YEAR_TITLES_SQL = "SELECT title FROM movies WHERE contains(title, '(2018)')"
-YEARS_TITLES_SQL = "SELECT title FROM movies WHERE regexp_matches(title, '[(]201[68][)]')"
-RATED_TITLES_SQL = """
-SELECT title FROM movies WHERE movie_id IN (SELECT movie_id FROM ratings WHERE rating = 5) GROUP BY title
-"""
-GENRE_RATING_TITLES_SQL = """
-WITH both_genres AS (FROM movies WHERE contains(genres, 'Fantasy') AND contains(genres, 'Adventure'))
-SELECT title FROM ratings JOIN both_genres USING (movie_id) WHERE rating = 5
-"""
-GENRE_RATING_TITLES_DISTINCT_SQL = f"SELECT DISTINCT title FROM ({GENRE_RATING_TITLES_SQL})"
-LOW_RATED_TITLES_SQL = """
-SELECT title FROM ratings JOIN movies USING (movie_id)
-WHERE CASE rating WHEN 1 THEN true WHEN 2 THEN contains(title, '(1995)') ELSE false END
-"""
-LOW_RATED_IN_YEAR_SQL = """
-SELECT title FROM ratings JOIN movies USING (movie_id) WHERE rating BETWEEN 1 AND 2 AND rating <> 1.5 AND contains(title, '(1995)')
-"""
-TITLE_RATINGS_SQL = """
-SELECT title, rating FROM ratings JOIN movies USING (movie_id) GROUP BY ALL ORDER BY rating DESC NULLS LAST, title
-"""

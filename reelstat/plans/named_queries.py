@@ -104,13 +104,3 @@ def named_queries_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     if failures:
         raise RuntimeError(f"named queries failed: {failures}; results of the others are in {root}/results")
     return union
-
-
-_SQL = {
-    "q1": search.GENRE_TITLES_SQL, "q2": search.YEAR_TITLES_SQL, "q3": search.YEARS_TITLES_SQL,
-    "q4": search.RATED_TITLES_SQL, "q5": search.GENRE_RATING_TITLES_SQL, "q6": search.LOW_RATED_TITLES_SQL,
-    "q7": search.TITLE_RATINGS_SQL}
-
-NAMED_QUERIES_BATCH_SQL = " UNION ALL ".join(
-    f"SELECT '{name}' AS query, title, {'rating' if name == 'q7' else 'CAST(NULL AS DOUBLE) AS rating'} FROM ({sql})"
-    for name, sql in _SQL.items())

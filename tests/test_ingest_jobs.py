@@ -16,7 +16,8 @@ from reelstat import schemas
 from reelstat.sources.staging import write_export_files
 from reelstat.sources.tables import read_movie_lines, read_movies, read_rating_lines, read_ratings
 from tests import export_rules as rules
-from tests.conftest import assert_same_rows, spark_rows
+from tests.conftest import spark_rows
+from tests.test_search import all_searches
 
 
 def _rows(tables_dir, name):
@@ -130,7 +131,7 @@ def test_named_batch_matches_sql_and_guards_outputs(spark, small_dir):
     movies, ratings = read_movies(spark, small_dir), read_ratings(spark, small_dir)
     union, failures = named_queries.run_named_queries(spark, movies, ratings, f"{root}/stage", f"{root}/out")
     assert failures == {}
-    assert_same_rows(union, small_dir, named_queries.NAMED_QUERIES_BATCH_SQL)
+    assert Counter(map(tuple, union.collect())) == all_searches(small_dir)
     with pytest.raises(ValueError):
         named_queries.write_result(movies.select("title"), f"{root}/stage/movies/q1", [f"{root}/stage/movies"])
     # Output folders inside the staged inputs are refused per query; the others still run.
@@ -150,7 +151,7 @@ def test_named_batch_over_existing_files(spark, small_dir):
     union, failures = named_queries.run_on_locations(
         spark, f"{small_dir}/movies.parquet", f"{small_dir}/ratings.parquet", out)
     assert failures == {}
-    assert_same_rows(union, small_dir, named_queries.NAMED_QUERIES_BATCH_SQL)
+    assert Counter(map(tuple, union.collect())) == all_searches(small_dir)
     _, failures = named_queries.run_on_locations(
         spark, f"{small_dir}/movies.parquet", f"{small_dir}/ratings.parquet",
         f"{small_dir}/ratings.parquet/results", names=["q4"])
