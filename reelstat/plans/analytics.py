@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.operators import approx, catalogue, genres, recommend, search, splits, stats
-from reelstat.sources.tables import read_movies, read_profiles, read_ratings
+from reelstat.operators import approx, catalogue, genres, recommend, rollup, search, splits, stats, title_lookup
+from reelstat.sources.tables import read_movies, read_profiles, read_ratings, read_table
 
 
 def rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,3 +210,11 @@ def run_genre_top(spark: SparkSession, ratings_path: str, movies_path: str, n_pa
         ranked.write.parquet(out_path)
         return spark.read.parquet(out_path)
     return ranked
+
+
+def ratings_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rollup.ratings_rollup(read_ratings(spark, tables_dir), read_movies(spark, tables_dir))
+
+
+def misspelt_title_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return title_lookup.similar_names(read_table(spark, tables_dir, "title_searches"), read_movies(spark, tables_dir))

@@ -38,3 +38,8 @@ def stream_watermarked_hourly(spark: SparkSession, tables_dir: str, files_per_tr
 def stream_ingest_rating_lines(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     return rs.running_export_ingest(spark, table_path(tables_dir, "rating_lines"),
                                     fresh_work_dir(spark, "stream_ingest_rating_lines"), files_per_trigger=files_per_trigger)
+
+
+def rating_sessions(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    return rs.running_sittings(spark, table_path(tables_dir, "ratings"), fresh_work_dir(spark, "rating_sessions"),
+                               files_per_trigger=files_per_trigger)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from reelstat import schemas
 from reelstat.functions.columns import epoch_day
 from reelstat.operators.ranking import top_k
+from reelstat.operators.sittings import GAP_SECONDS, merge_sittings, single_ratings, sitting_report
 from reelstat.operators.stats import version_order
 from reelstat.sources import rating_exports
 from reelstat.sources.staging import append_batch, newest_rows, read_if_written
@@ -108,6 +109,22 @@ def running_daily_movie_counts(spark: SparkSession, source: str, out_root: str,
         "day", "movie_id", "n", (F.col("rating_sum") / F.col("n_rated")).alias("avg_rating"))
 
 
+def running_sittings(spark: SparkSession, source: str, out_root: str, gap: int = GAP_SECONDS,
+                     files_per_trigger: int | None = None) -> DataFrame:
+    """Sittings of every user, right after each batch however late its rows are.
+
+    Each batch appends the sittings within itself; reading merges those of all
+    batches, so nothing waits in memory for late rows.
+    """
+    table = f"{out_root}/table"
+    _run(ratings_stream(spark, source, files_per_trigger).writeStream.foreachBatch(
+        lambda rows, batch_id: append_batch(merge_sittings(single_ratings(rows), gap), table, batch_id)),
+        f"{out_root}/checkpoint")
+    parts = read_if_written(spark, table, "user_id long, started long, ended long, n_ratings long, movies array<long>, "
+                                          "rating_sum double, n_rated long, batch long")
+    return sitting_report(merge_sittings(parts.dropDuplicates(["batch", "user_id", "started"]), gap))
+
+
 def running_genre_top(spark: SparkSession, source: str, movies: DataFrame, out_root: str,
                       genre: str = "Mystery", k: int = 25, min_support: int = 1,
                       files_per_trigger: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["ratings", "movies", "profiles", "rating_lines", "movie_lines"]
+TABLES = ["ratings", "movies", "profiles", "rating_lines", "movie_lines", "title_searches"]
 
 
 def data_dir() -> str:

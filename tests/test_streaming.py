@@ -9,7 +9,9 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from reelstat import schemas
 from reelstat.operators import genres, stats
+from reelstat.operators.sittings import merge_sittings, single_ratings, sitting_report
 from reelstat.plans import streams
 from reelstat.sources import rating_exports
 from reelstat.sources.staging import append_batch, newest_rows, read_if_written
@@ -119,6 +121,19 @@ def test_stream_ingest_matches_batch(spark, small_dir):
         spark_rows(rating_exports.ratings_quarantine(lines)))
 
 
+def test_sittings_with_late_rows(spark, ratings_feed):
+    """Made-up ratings: a late one joins two sittings, whatever the order of arrival."""
+    folder, _ = ratings_feed
+    out = tempfile.mkdtemp(prefix="stream-")
+    late = [[(1, 5, 4.0, 0), (1, 6, None, 3601), (2, 5, 1.0, None)], [(1, 5, 2.0, 1801), (1, 5, 2.0, 9000)], [(1, 7, 3.0, 1800)]]
+    for i, rows in enumerate(late):
+        pq.write_table(spark.createDataFrame(rows, schemas.RATINGS).toArrow(), f"{folder}/{i}.parquet")
+        got = sorted(spark_rows(rs.running_sittings(spark, folder, out)))
+        whole = spark.createDataFrame([r for batch in late[:i + 1] for r in batch], schemas.RATINGS)
+        assert got == sorted(spark_rows(sitting_report(merge_sittings(single_ratings(whole)))))
+    assert got == [(1, 0, 3601, 4, 3, 3.0), (1, 9000, 9000, 1, 1, 2.0)]
+
+
 def test_batch_written_twice_changes_nothing(spark):
     out = tempfile.mkdtemp(prefix="stream-")
     rows = lambda *rows: spark.createDataFrame(rows, "movie_id long, n long")
