@@ -50,12 +50,15 @@ SMALL_BAND = 6
 HUBS = 2
 
 # Members of a large band are compared in blocks of about so many documents and shingles.
-BLOCK_DOCUMENTS = 1000
-BLOCK_SHINGLES = 1_000_000
+BLOCK_DOCUMENTS = 500
+BLOCK_SHINGLES = 250_000
 
 # Six standard deviations of the estimate below the similarity asked for.
 ESTIMATE_FLOOR = SIMILAR_PERCENT / 100 - 6 * (0.75 * 0.25 / BUCKETS) ** 0.5
 
+# The estimate says too little about sets of up to so many shingles; these are always compared in full.
+SMALL_SET = 64
+
 # Limit of the share of accidental matches for equally large sets, from
 # Yu and Weber, "HyperMinHash: MinHash in LogLog space" (2017).
 ACCIDENTAL_MATCH = 0.169919487159739093975315012348
@@ -149,7 +152,8 @@ def _similar(pairs: DataFrame, members: DataFrame) -> DataFrame:
     likely = (pairs.join(side("a", "registers", "n_shingles"), "a").join(side("b", "registers", "n_shingles"), "b")
               .where(F.least("n_shingles_a", "n_shingles_b") * 100
                      >= F.greatest("n_shingles_a", "n_shingles_b") * SIMILAR_PERCENT)
-              .where(_estimate("registers_a", "registers_b", "n_shingles_a", "n_shingles_b") >= ESTIMATE_FLOOR)
+              .where((F.least("n_shingles_a", "n_shingles_b") <= SMALL_SET)
+                     | (_estimate("registers_a", "registers_b", "n_shingles_a", "n_shingles_b") >= ESTIMATE_FLOOR))
               .select("a", "b").checkpoint())
     return (likely.join(side("a", "text"), "a").join(side("b", "text"), "b").select("a", "b", "text_a", "text_b")
             .mapInArrow(_confirm, "a long, b long").checkpoint())
@@ -191,7 +195,8 @@ def _likely_members(table: pa.Table) -> pa.Table:
     registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, BUCKETS)
     keep = np.zeros(len(size), bool)
     for row, near in _open_pairs(table):
-        near = near[estimated_similarity(registers[near], registers[row], size[near], size[row]) >= ESTIMATE_FLOOR]
+        near = near[(size[near] <= SMALL_SET)
+                    | (estimated_similarity(registers[near], registers[row], size[near], size[row]) >= ESTIMATE_FLOOR)]
         earlier = (registers[near, :lane * BAND_ROWS] == registers[row, :lane * BAND_ROWS]).reshape(len(near), lane, BAND_ROWS)
         near = near[~earlier.all(axis=2).any(axis=1)]
         keep[near] = True
