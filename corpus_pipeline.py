@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from reelstat.llm.benchmark_overlap import find_overlaps
 from reelstat.llm.bpe import tokenizer_file
 from reelstat.llm.near_duplicates import link_documents
-from reelstat.llm.surrogates import pseudonymise
+from reelstat.llm.surrogates import pseudonymise, surrogate_key
 from reelstat.llm.token_ids import encode_texts
 from reelstat.llm.toxicity import score_toxicity
 from reelstat.session import fresh_work_dir
 from reelstat.sources.tables import read_table
 
-SURROGATE_KEY = "corpus"
-
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose id is not among the rejected; documents without id stay."""
@@ -42,8 +40,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts with surrogates; ``n_chars`` follows the new text."""
-    return pseudonymise(docs, SURROGATE_KEY).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Texts with surrogates under the caller's key, or a random one; ``n_chars``, if there, follows the new text."""
+    docs = pseudonymise(docs, surrogate_key())
+    return docs.withColumns({c.name: F.length("text").cast(c.dataType) for c in docs.schema if c.name == "n_chars"})
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

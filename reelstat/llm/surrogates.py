@@ -2,17 +2,19 @@
 
 The same value gets the same surrogate everywhere, so references between
 documents survive, and nobody without the key can tell which value it stood
-for.  Numbers and secrets are permuted among the valid values of their format
-and names among all names of a similar length, which keeps them distinct by
-construction.  Mail addresses are drawn from 80 bits of a keyed hash: among a
-billion of them the chance that any two share a surrogate is below one in a
-million.
+for.  Numbers and secrets are permuted among the valid values of their format,
+names and both parts of mail addresses among all of a similar length, which
+keeps them distinct by construction.  The key is a secret of whoever runs the
+job: with it surrogates can be turned back.
 """
 
 from __future__ import annotations
 
 import hashlib
+import ipaddress
+import os
 import re
+import secrets
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -40,9 +42,12 @@ _TITLE = rf"(?:{'|'.join(TITLES)})\b\.? "
 ENTITIES = re.compile("|".join([
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})",
     r"(?P<secret>\bAKIA[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|token|secret|api_?key)\b\"?\s?[=:]\s?[\"']?)(?P<value>[^\s\"',;]{8,}))",
+    r"(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)",
+    r"(?P<ip6>(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:]))",
     r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d))",
     r"(?P<card>(?<!\d)(?:[2-6]\d{3}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{4,5}|[3-6]\d{11,18})(?!\d))",
-    r"(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d))",
+    r"(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+    r"|(?<![\w+/.,-])(?=(?:[ /-]?\d){9,12}(?!\d))0\d{1,4}[ /-]\d{3,8}(?:[ -]\d{1,5})?(?!\d))",
     r"(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))",
     rf"(?P<person>\b(?:{_TITLE})+{_FULL_NAME})",
     rf"(?i:\b(?:{'|'.join(CUES)}))\s+(?P<name>(?!{_TITLE}){_FULL_NAME})"]))
@@ -50,6 +55,7 @@ _TITLES = re.compile(f"(?:{_TITLE})+")
 _NAME_WORD = re.compile(rf"\b{_NAME}\b")
 _LAST_GROUP = re.compile(r"[ -]\d{1,3}(?!\d)")
 _DIGIT_OR_AT = re.compile("[0-9@]")
+_MAIL_CHARACTERS = "abcdefghijklmnopqrstuvwxyz0123456789.-_+"
 _HINTS = [*TITLES, "AKIA", "=", ":"]
 _CUE_HINTS = [cue for cue in CUES if ":" not in cue]
 
@@ -107,14 +113,14 @@ class Surrogates:
         """A keyed permutation of the digit strings of this length that are ``valid``, if this one is.
 
         Permuting all strings of the length until the result is valid
-        permutes the valid ones.
+        permutes the valid ones; the others are permuted likewise.
         """
         half, n = len(digits) // 2, len(digits)
         bounded = valid(digits)
         while True:
             left, right = self._turned(kind, int(digits[:half] or 0), int(digits[half:]), (10 ** half, 10 ** (n - half)))
             digits = (str(left).zfill(half) if half else "") + str(right).zfill(n - half)
-            if not bounded or valid(digits):
+            if valid(digits) == bounded:
                 return digits
 
     def name(self, part: str, gender: str) -> str:
@@ -126,12 +132,23 @@ class Surrogates:
             number, size = _number_of([letters.index(c) + 1 for c in plain], [len(letters) + 1] * len(plain)), 8
         else:
             number, size = int.from_bytes(plain.encode(), "big"), 12
+        word = self._syllables(f"name {script}", number, size, 8, script) + _ENDINGS[script, gender]
+        return word.upper() if part.isupper() and len(part) > 1 else word.capitalize()
+
+    def _syllables(self, kind: str, number: int, size: int, step: int, script: str = "latin") -> str:
+        """A keyed permutation of all numbers that fit as many syllables: ``size``, or so many ``step`` more."""
         while number >> 6 * size:
-            size += 8
+            size += step
         half = 1 << 3 * size
-        left, right = self._turned(f"name {script} {size}", *divmod(number, half), (half, half))
-        word = "".join(_SYLLABLES[script][i] for i in _digits_of(left * half + right, [64] * size)) + _ENDINGS[script, gender]
-        return word.upper() if part.isupper() and len(part) > 1 else word.capitalize()
+        left, right = self._turned(f"{kind} {size}", *divmod(number, half), (half, half))
+        return "".join(_SYLLABLES[script][i] for i in _digits_of(left * half + right, [64] * size))
+
+    def _mail_part(self, kind: str, text: str) -> str:
+        """Usual characters give an even number of syllables, others an odd one."""
+        if all(c in _MAIL_CHARACTERS for c in text):
+            digits = [_MAIL_CHARACTERS.index(c) + 1 for c in text]
+            return self._syllables(kind, _number_of(digits, [len(_MAIL_CHARACTERS) + 1] * len(digits)), 8, 2)
+        return self._syllables(kind, int.from_bytes(text.encode(), "big"), 9, 2)
 
     def characters(self, kind: str, value: str) -> str:
         """A keyed permutation of the strings with letters, capitals and digits at the same places.
@@ -166,11 +183,20 @@ class Surrogates:
                 m[0], gender or (genders or {}).get(m[0].lower(), "n")), value[start:])
         if kind == "email":
             local, _, domain = value.rpartition("@")
-            labels = domain.lower().split(".")
-            words = [self._number("mail", local.lower(), domain.lower()), self._number("domain", *labels)]
-            mailbox, host = ("".join(_SYLLABLES["latin"][(w >> 6 * i) & 63] for i in range(n)) for w, n in zip(words, (8, 6)))
+            mailbox, host = self._mail_part("mailbox", local.lower()), self._mail_part("host", domain.lower())
             # Below the domains that are reserved for examples nobody can be reached.
-            return f"{mailbox}@{host}.example.{labels[-1] if labels[-1] in ('com', 'net', 'org') else 'com'}"
+            ending = domain.lower().rpartition(".")[2]
+            return f"{mailbox}@{host}.example.{ending if ending in ('com', 'net', 'org') else 'com'}"
+        if kind == "iban":
+            plain = value.replace(" ", "")
+            account = self.characters(f"iban {plain[:2]}", plain[4:])
+            new = iter(f"{plain[:2]}{98 - _remainder(account + plain[:2] + '00'):02}{account}")
+            return re.sub(r"\w", lambda _: next(new), value)
+        if kind == "ip6":
+            # The first of eight groups tells the kind of address.
+            group, rest = divmod(int(ipaddress.IPv6Address(value)), 1 << 112)
+            left, right = self._turned(f"ip6 {group}", *divmod(rest, 1 << 56), (1 << 56, 1 << 56))
+            return str(ipaddress.IPv6Address((group << 112) + (left << 56) + right))
         if kind == "secret":
             return self.characters(kind, value) if not value.startswith("AKIA") else "AKIA" + self.characters("access key", value[4:])
         if kind == "ip":
@@ -184,7 +210,7 @@ class Surrogates:
             # Ranges narrower than a first digit keep the four that tell them.
             fixed = 1 if len(digits) == 16 and digits[0] != "2" else 4
         else:
-            fixed = max(0, len(digits) - 10) if kind == "phone" else 0
+            fixed = max(digits[0] == "0", len(digits) - 10) if kind == "phone" else 0
         head = digits[:fixed]
         if kind == "card":
             real = passes_check_digit(digits)
@@ -201,6 +227,22 @@ def passes_check_digit(digits: str) -> bool:
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
 
 
+def _remainder(account: str) -> int:
+    """An account number with its country and check digits at the end, letters as 10 to 35, modulo 97."""
+    return int("".join(str(int(c, 36)) for c in account)) % 97
+
+
+def _is_real(kind: str, value: str) -> bool:
+    """Whether an international account number or IPv6 address is one, and not just written like it."""
+    if kind == "iban":
+        plain = value.replace(" ", "")
+        return _remainder(plain[4:] + plain[:4]) == 1
+    try:
+        return kind != "ip6" or not ipaddress.IPv6Address(value).is_loopback
+    except ValueError:
+        return False
+
+
 def _gender(titles: str) -> str:
     """The gender that one of the titles tells."""
     return next((g for t in titles.replace(".", " ").split() if (g := TITLES[t]) != "n"), "n")
@@ -245,9 +287,15 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
         small = text.lower()
         if not any(hint in small for hint in _CUE_HINTS):
             return found
-    for match in ENTITIES.finditer(text):
+    at = 0
+    while match := ENTITIES.search(text, at):
         kind = "secret" if match["value"] else match.lastgroup
         start, end = match.span("value" if match["value"] else kind)
+        if not _is_real(kind, text[start:end]):
+            # Something else may begin within.
+            at = start + 4
+            continue
+        at = match.end()
         if kind == "card":
             end = _card_end(text, start, end)
         if end > start:
@@ -273,11 +321,19 @@ def replace_entities(text: str, surrogates: Surrogates) -> str:
     return "".join([*out, text[at:]])
 
 
+def surrogate_key() -> str:
+    """The key in the environment variable SURROGATE_KEY; without one, a new random key that nobody knows.
+
+    Only runs under the same key give a value the same surrogate.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the entities in ``text`` replaced; all other columns and rows stay as they are.
 
-    Mail addresses, phone, card and social security numbers, IPv4 addresses,
-    access keys, labelled passwords and tokens, and names after a form of
+    Mail addresses, phone, card, account (IBAN) and social security numbers, IP
+    addresses, access keys, labelled passwords and tokens, and names after a form of
     address or a cue such as "my name is" are replaced, with all later and
     earlier mentions of their parts in the same text.  Null and empty texts stay so.
     """
@@ -290,7 +346,7 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     return docs.withColumn("text", replaced("text"))
 
 
-def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str = "documents") -> DataFrame:
+def pseudonymous_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
     """The ``documents`` table with surrogates for personal data: doc_id, text and whether it changed."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.col("text").alias("before"))
-    return pseudonymise(docs, key).select("doc_id", "text", (~F.col("text").eqNullSafe(F.col("before"))).alias("changed"))
+    return pseudonymise(docs, key or surrogate_key()).select("doc_id", "text", (~F.col("text").eqNullSafe(F.col("before"))).alias("changed"))
