@@ -169,13 +169,20 @@ def group_names(names: dict[str, str]) -> dict[int, tuple[np.ndarray, list[str]]
     return {size: (np.array(sorted(g), np.uint64), [g[h] for h in sorted(g)]) for size, g in groups.items()}
 
 
-def _closest(found: dict[tuple[int, str], tuple[float, int, int]]) -> dict[tuple[int, str], tuple[float, int, int]]:
-    """Without notices at whose place another one is found more fully."""
-    rows: dict[int, list[tuple[float, int, int]]] = {}
-    for (row, _), place in found.items():
-        rows.setdefault(row, []).append(place)
-    return {key: (share, before, last) for key, (share, before, last) in found.items()
-            if not any(s > share and -b <= last and -before <= end for s, b, end in rows[key[0]])}
+# (share found, first word below zero, last word)
+Place = tuple[float, int, int]
+
+
+def _closest(found: set[tuple[int, str, Place]]) -> dict[tuple[int, str], Place]:
+    """The best place of each notice in a row, but none where another notice is found more fully."""
+    rows: dict[int, set[Place]] = {}
+    for row, _, place in found:
+        rows.setdefault(row, set()).add(place)
+    best: dict[tuple[int, str], Place] = {}
+    for row, name, (share, before, last) in found:
+        if not any(s > share and -b <= last and -before <= end for s, b, end in rows[row]):
+            best[row, name] = max(best.get((row, name), (0.0, 0, 0)), (share, before, last))
+    return best
 
 
 def _scanner(templates: dict[str, str], names: dict[str, str]):
@@ -186,7 +193,7 @@ def _scanner(templates: dict[str, str], names: dict[str, str]):
             for first, _, text, offsets in text_slices(batch["text"]):
                 words = find_words(text, offsets, PUNCTUATION, lower=True)
                 starts, shingles = word_windows(words, SHINGLE_WORDS)
-                best: dict[tuple[int, str], tuple[float, int, int]] = {}
+                notices: set[tuple[int, str, Place]] = set()
                 for group in groups if len(starts) else []:
                     for template, begin, end in candidate_windows(shingles, group):
                         known = np.isin(shingles[begin:end], group.sets[template])
@@ -198,9 +205,8 @@ def _scanner(templates: dict[str, str], names: dict[str, str]):
                             at = int(words.bounds[row])
                             found = (share, at - int(places[own][0]), int(places[own][-1]) + SHINGLE_WORDS - 1 - at)
                             if share >= MIN_CONTAINED:
-                                key = (row, group.names[template])
-                                best[key] = max(best.get(key, found), found)
-                best = _closest(best)
+                                notices.add((row, group.names[template], found))
+                best = _closest(notices)
                 for size, (hashes, licences) in by_size.items():
                     begins, runs = word_windows(words, size)
                     hits = np.flatnonzero(np.isin(runs, hashes))
