@@ -73,16 +73,19 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.coalesce(_covered(starts), F.lit(0)).cast("long").alias("n_repeat_words"))
 
 
+def _line_hash(line: Column) -> Column:
+    """Hash of a line in lower case, white space collapsed, digits alike."""
+    return F.xxhash64(F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]", "0"), f"[{_SPACE}]+", " ")))
+
+
 def _line_hashes(text: Column) -> Column:
-    """(hash, words) of each line with a word: in lower case, white space collapsed, digits alike."""
-    def plain(line):
-        return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]", "0"), f"[{_SPACE}]+", " "))
+    """(hash, words) of each line with a word."""
     return F.transform(_word_lines(text), lambda line: F.struct(
-        F.xxhash64(plain(line)).alias("line"), F.size(_words(line)).alias("words")))
+        _line_hash(line).alias("line"), F.size(_words(line)).alias("words")))
 
 
 def frequent_line_words(docs: DataFrame) -> DataFrame:
-    """(key, words): words in lines that are furniture by ``MAX_LINE_PERCENT`` and ``MAX_LINE_TEXTS``.
+    """(key, words, lines): words in lines that are furniture by ``MAX_LINE_PERCENT`` and ``MAX_LINE_TEXTS``, and their hashes.
 
     ``docs`` has key, host and text; rows with equal keys are copies and count once.
     """
@@ -98,7 +101,26 @@ def frequent_line_words(docs: DataFrame) -> DataFrame:
     # Copies of a document give equal rows, of which one counts.
     placed = (lines.select("key", "host", F.posexplode("lines").alias("place", "at"))
               .select("key", "host", "place", "at.line", "at.words").distinct())
-    return join_checked(placed, counted, ["host", "line"]).groupBy("key").agg(F.sum("words").alias("words"))
+    return join_checked(placed, counted, ["host", "line"]).groupBy("key").agg(
+        F.sum("words").alias("words"), F.collect_set("line").alias("lines"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """doc_id, host and text without nulls, and a key of host and text, as ids may be missing or repeated."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    docs = docs.select("doc_id", F.coalesce("host", F.lit("")).alias("host"), F.coalesce("text", F.lit("")).alias("text"))
+    return docs.withColumn("key", F.md5(F.concat_ws("\n", "host", "text")))
+
+
+def remove_frequent_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) for every row of ``docs`` (doc_id, host, text), without the lines that the host repeats.
+
+    All other lines stay as they are, blank ones too.  Null texts become empty.
+    """
+    docs = _keyed(docs)
+    frequent = frequent_line_words(docs).select(F.lower("key").alias("key"), "lines")
+    kept = F.filter(F.split("text", "\n"), lambda line: ~F.coalesce(F.array_contains("lines", _line_hash(line)), F.lit(False)))
+    return docs.join(frequent, "key", "left").select("doc_id", F.array_join(kept, "\n").alias("text"))
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
@@ -112,11 +134,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     once for its lines and get the same verdict; null ids are kept as they
     are.  Other columns are ignored.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", F.coalesce("host", F.lit("")).alias("host"), text.alias("text"))
-    # Rows are told apart by what decides their result, as ids may be missing or repeated.
-    docs = docs.withColumn("key", F.md5(F.concat_ws("\n", "host", "text")))
+    docs = _keyed(docs)
     frequent = frequent_line_words(docs)
     measured = text_measures(docs).drop("text", "host")
     left = F.col("n_words") - F.col("n_frequent")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelstat.llm import near_duplicates, repeated_passages
 from reelstat.llm.benchmark_overlap import find_overlaps
 from reelstat.llm.components import components
-from reelstat.llm.line_frequency import judge_documents
+from reelstat.llm.line_frequency import judge_documents, remove_frequent_lines
 from reelstat.llm.near_duplicates import link_documents
 from reelstat.llm.repeated_passages import deal_windows, remove_repeats
 from reelstat.llm.words import find_words, run_hashes
@@ -174,3 +174,15 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert link_documents(none).count() == remove_repeats(none).count() == find_overlaps(none, items).count() == 0
     assert judge_documents(none.selectExpr("*", "'h' host")).count() == 0
+
+
+def test_lines_that_a_host_repeats_are_removed(spark):
+    rng = random.Random(9)
+    own = lambda: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(8))
+    rows = [(i, "a" if i < 30 else "b", "\n".join([f"Home | Page {i:02}", own(), "", own(), "  all  RIGHTS reserved"]))
+            for i in range(35)]
+    rows += [(None, None, None), (40, "a", rows[0][2])]
+    docs = spark.createDataFrame(rows, "doc_id long, host string, text string").repartition(4)
+    got = {r.doc_id: r.text for r in remove_frequent_lines(docs).collect()}
+    # Host b has only five texts, too few to tell.
+    assert got == {i: "\n".join((text or "").split("\n")[1:4]) if host == "a" else text or "" for i, host, text in rows}
