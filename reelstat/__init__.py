@@ -4,7 +4,7 @@ The library is a set of plain functions that take and return Spark
 DataFrames.  Sub-packages:
 
 * ``sources``   - typed readers for the ratings tables, export-line parsers,
-                  staging, versioned table commits.
+                  staging, tables by day.
 * ``functions`` - column expressions shared by the operators (half-star
                   rounding, release year, genre pieces, hash splits, dot).
 * ``operators`` - the analytics, search, split, scoring, ranking and model
