@@ -65,7 +65,7 @@ def test_resume_follows_its_arguments(spark, small_dir, tmp_path):
                                str(tmp_path / "job"), params=params, resume=True)["recommendations"]
 
     def models():
-        return len([p for p in (tmp_path / "job/model").iterdir() if p.name.startswith("model-")])
+        return len(list((tmp_path / "job/model").iterdir()))
 
     first = run(k=5, min_support=5).collect()
     assert run(k=5, min_support=5).collect() == first
