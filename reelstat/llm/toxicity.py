@@ -6,8 +6,8 @@ machine also learns a weight for every pair of terms as the product of two
 small vectors, so an insult next to the mention of a group can weigh more than
 both alone.
 
-Fitting uses a bounded sample of the labelled documents and a bounded number
-of terms; scoring reads every document whole.
+Fitting uses a bounded sample of the labelled documents and all their terms;
+scoring reads every document whole.
 """
 
 from __future__ import annotations
@@ -28,31 +28,28 @@ from reelstat.sources.tables import read_table
 # At most this many labelled documents are read for fitting, chosen by hash.
 MAX_FIT_DOCUMENTS = 20_000
 
-# Terms whose presence tells most about the label in the sample; others are not used.
-MAX_TERMS = 2_000
-
-# Terms are numbered by this many bits of their hash.
-TERM_BITS = 22
+# Terms are numbered by this many bits of their hash; every number has its weights, 36 MB in all.
+TERM_BITS = 20
 
 PREFIX_BYTES = (4, 5, 6)
 FACTORS = 8
-EPOCHS = 12
-LEARNING_RATE = 0.02
-DECAY = 1e-4
+EPOCHS = 5
+BATCH = 128
+LEARNING_RATE = 0.3
+# A term counts in full only if its share of toxic documents is off by much more than this many standard errors.
+DOUBT = 4.0
 
 TOXIC_SCORE = 0.3
 HELD_OUT_OF_FOUR = 2
 
 
 class Machine(NamedTuple):
-    terms: np.ndarray     # sorted term numbers
     bias: float
-    weights: np.ndarray   # one per term
-    factors: np.ndarray   # FACTORS per term
+    table: np.ndarray  # per term number its weight, then its factors; zeros for terms never seen
 
 
 def document_terms(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(document, term number) of every word and word beginning."""
+    """(document, term number) of every word and word beginning, each once and sorted."""
     words = find_words(text, offsets, PUNCTUATION, lower=True)
     document = np.repeat(np.arange(len(offsets) - 1), np.diff(words.bounds))
     size = words.ends - words.starts
@@ -62,80 +59,96 @@ def document_terms(text: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
         long = size > n
         start = words.starts[long]
         found.append((document[long], run_hashes(letters, start, start + n) + np.uint64(n)))
-    numbers = np.concatenate([t for _, t in found]) >> np.uint64(64 - TERM_BITS)
-    return np.concatenate([d for d, _ in found]), numbers.astype(np.int32)
+    pairs = np.unique(np.concatenate([d << TERM_BITS | (t >> np.uint64(64 - TERM_BITS)).astype(np.int64) for d, t in found]))
+    return pairs >> TERM_BITS, (pairs & ((1 << TERM_BITS) - 1)).astype(np.int32)
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end, text, offsets in text_slices(batch["text"]):
             document, term = document_terms(text, offsets)
-            order = np.argsort(document, kind="stable")
-            parts = np.split(term[order], np.searchsorted(document[order], np.arange(1, end - first)))
+            cuts = np.searchsorted(document, np.arange(end - first + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch["toxic"].slice(first, end - first), pa.array([np.unique(p) for p in parts], pa.list_(pa.int32()))],
-                ["toxic", "terms"])
+                [batch["toxic"].slice(first, end - first), pa.ListArray.from_arrays(cuts, term)], ["toxic", "terms"])
 
 
-def choose_terms(terms: list[np.ndarray], toxic: np.ndarray, most: int) -> np.ndarray:
-    """The terms whose document frequencies differ most between the classes, in standard errors."""
-    with_term, toxic_with = np.zeros((2, 1 << TERM_BITS), np.int32)
-    for present, label in zip(terms, toxic):  # each holds a term once
-        with_term[present] += 1
-        if label:
-            toxic_with[present] += 1
-    share = toxic.mean()
-    distance = np.abs(toxic_with - with_term * share) / np.sqrt(with_term * share * (1 - share) + 1)
-    return np.sort(np.argsort(-distance, kind="stable")[:most]).astype(np.int32)
+def _group_sums(values: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+    """Sums of the rows of ``values`` for each number in the sorted ``group``."""
+    out = np.zeros((groups, values.shape[1]), np.float32)
+    if len(group):
+        first = np.flatnonzero(np.append(True, np.diff(group) > 0))
+        out[group[first]] = np.add.reduceat(values, first)
+    return out
 
 
-def _present(terms: np.ndarray, document: np.ndarray, term: np.ndarray, rows: int) -> np.ndarray:
-    out = np.zeros((rows, len(terms)), np.float32)
-    at = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
-    known = terms[at] == term
-    out[document[known], at[known]] = 1
-    return out
+def _probability(bias: float, sums: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """From each document's summed weights and factors, and its sum of squared factors."""
+    # All pairs of terms at once: half of the squared sum less the sum of squares.
+    pairs = 0.5 * ((sums[:, 1:] ** 2).sum(axis=1) - squares)
+    return 1 / (1 + np.exp(-np.clip(bias + sums[:, 0] + pairs, -30, 30)))
 
 
-def scores(machine: Machine, x: np.ndarray) -> np.ndarray:
-    """Probability of toxicity for rows of term presence."""
-    pairs = 0.5 * ((x @ machine.factors) ** 2 - x @ machine.factors ** 2).sum(axis=1)
-    return 1 / (1 + np.exp(-np.clip(machine.bias + x @ machine.weights + pairs, -30, 30)))
+def scores(machine: Machine, document: np.ndarray, term: np.ndarray, rows: int) -> np.ndarray:
+    """Probability of toxicity of ``rows`` documents, given by their sorted (document, term) pairs."""
+    own = machine.table[term]
+    squares = _group_sums((own[:, 1:] ** 2).sum(axis=1, keepdims=True), document, rows)
+    return _probability(machine.bias, _group_sums(own, document, rows), squares[:, 0])
+
+
+def evidence(terms: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """How much each term number says about the label, from 0 for nothing to 1."""
+    with_term, toxic_with = np.zeros((2, 1 << TERM_BITS), np.float32)
+    for present, label in zip(terms, toxic):  # each holds a term once
+        with_term[present] += 1
+        toxic_with[present] += label
+    share = toxic.mean()
+    distance = (toxic_with - with_term * share) ** 2 / (with_term * share * (1 - share) + 1)
+    return distance / (distance + DOUBT ** 2)
 
 
 def fit_machine(terms: list[np.ndarray], toxic: np.ndarray) -> Machine:
-    """Fit by Adam on the log loss; the same sample gives the same machine."""
+    """Fit on the log loss; the same sample gives the same machine.
+
+    ``terms`` holds each document's distinct term numbers.  All of them get
+    weights.  A term's presence counts by its evidence, so that the many that
+    say little do not drown the few that say much.  Each step touches only the
+    terms of its documents and shrinks with their past slopes (AdaGrad).
+    """
     share = float(np.clip(toxic.mean() if len(toxic) else 0.0, 1e-4, 1 - 1e-4))
-    bias = float(np.log(share / (1 - share)))
-    if not len(toxic) or not sum(map(len, terms)) or toxic.min() == toxic.max():
-        return Machine(np.zeros(1, np.int32), bias, np.zeros(1, np.float32), np.zeros((1, FACTORS), np.float32))
-    chosen = choose_terms(terms, toxic, MAX_TERMS)
-    terms = [t[np.isin(t, chosen)] for t in terms]
+    bias, table = float(np.log(share / (1 - share))), np.zeros((1 << TERM_BITS, 1 + FACTORS), np.float32)
+    if not len(toxic) or toxic.min() == toxic.max():
+        return Machine(bias, table)
     random = np.random.Generator(np.random.PCG64(11))
-    state = [np.array([bias], np.float32), np.zeros(len(chosen), np.float32),
-             random.normal(0, 0.01, (len(chosen), FACTORS)).astype(np.float32)]
-    mean, square, step = [np.zeros_like(p) for p in state], [np.zeros_like(p) for p in state], 0
-    sizes = np.array([len(t) for t in terms])
+    seen = np.unique(np.concatenate(terms))
+    value = evidence(terms, toxic)[seen, None]
+    learned = np.hstack([np.zeros_like(value), random.normal(0, 0.05, (len(seen), FACTORS)).astype(np.float32)])
+    past = np.ones_like(learned)
+    batches = []
+    for rows in np.array_split(random.permutation(len(terms)), -(-len(terms) // BATCH)):
+        at, column = np.unique(np.concatenate([terms[r] for r in rows]), return_inverse=True)
+        batches.append((np.searchsorted(seen, at), column.astype(np.int32), np.repeat(np.arange(len(rows)), [len(terms[r]) for r in rows]), toxic[rows]))
     for _ in range(EPOCHS):
-        for rows in np.array_split(random.permutation(len(terms)), max(1, len(terms) // 256)):
-            x = _present(chosen, np.repeat(np.arange(len(rows)), sizes[rows]), np.concatenate([terms[r] for r in rows]), len(rows))
-            error = (scores(Machine(chosen, state[0][0], state[1], state[2]), x) - toxic[rows]).astype(np.float32) / len(rows)
-            sums = x @ state[2]
-            slopes = [np.array([error.sum()]), x.T @ error + DECAY * state[1],
-                      x.T @ (error[:, None] * sums) - (x.T @ error)[:, None] * state[2] + DECAY * state[2]]
-            step += 1
-            for p, g, m, v in zip(state, slopes, mean, square):
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                p -= LEARNING_RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-    return Machine(chosen, float(state[0][0]), state[1], state[2])
+        for b in random.permutation(len(batches)):
+            at, column, row, label = batches[b]
+            present = np.zeros((len(label), len(at)), np.float32)
+            present[row, column] = 1
+            own = learned[at] * value[at]
+            sums = present @ own
+            error = (_probability(bias, sums, present @ (own[:, 1:] ** 2).sum(axis=1)) - label).astype(np.float32)[:, None]
+            sums[:, 0] = 1
+            slope = present.T @ (error * sums)
+            slope[:, 1:] -= slope[:, :1] * own[:, 1:]
+            slope *= value[at]
+            past[at] += slope ** 2
+            learned[at] -= LEARNING_RATE * slope / np.sqrt(past[at])
+    table[seen] = learned * value
+    return Machine(bias, table)
 
 
 def _fit(sample: pd.DataFrame) -> pd.DataFrame:
     sample = sample.sort_values("order")
     machine = fit_machine(list(sample["terms"]), sample["toxic"].to_numpy(np.float32))
-    return pd.DataFrame({"term": machine.terms, "bias": machine.bias, "weight": machine.weights.astype(float),
-                         "factors": list(machine.factors.astype(float))})
+    return pd.DataFrame({"bias": [machine.bias], "weights": [machine.table.tobytes()]})
 
 
 def held_out(doc_id: Column) -> Column:
@@ -154,23 +167,22 @@ def learn(docs: DataFrame, labels: DataFrame) -> Machine:
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_FIT_DOCUMENTS))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     terms = sample.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_terms, "toxic int, terms array<int>")
-    fitted = (terms.withColumn("order", F.xxhash64("terms")).groupBy().applyInPandas(
-        _fit, "term int, bias double, weight double, factors array<double>").toPandas())
-    if fitted.empty:
+    fitted = (terms.withColumn("order", F.xxhash64("terms")).groupBy()
+              .applyInPandas(_fit, "bias double, weights binary").first())
+    if fitted is None:
         return fit_machine([], np.zeros(0, np.float32))
-    return Machine(fitted["term"].to_numpy(np.int32), float(fitted["bias"][0]), fitted["weight"].to_numpy(np.float32),
-                   np.stack(fitted["factors"]).astype(np.float32))
+    return Machine(fitted["bias"], np.frombuffer(fitted["weights"], np.float32).reshape(-1, 1 + FACTORS))
 
 
 def _scorer(machine: Machine):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, text, offsets in text_slices(batch["text"]):
                 document, term = document_terms(text, offsets)
-                x = _present(machine.terms, document, term, end - first)
+                score = scores(machine, document, term, end - first)
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, end - first).cast(pa.int64()),
-                                                  pa.array(scores(machine, x), pa.float64())], ["doc_id", "score"])
-    return score
+                                                  pa.array(score, pa.float64())], ["doc_id", "score"])
+    return score_texts
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
