@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import half_star, squared_error
+from reelstat.operators.joins import join_checked
 from reelstat.operators.splits import split_profile, split_ratings
 
 
@@ -109,3 +110,12 @@ def save_model(model: ALSModel, path: str) -> None:
 
 def load_model(path: str) -> ALSModel:
     return ALSModel.load(path)
+
+
+def save_without_users(path: str, users: DataFrame, new_path: str) -> None:
+    """Save the model at ``path`` to the new folder ``new_path``, without the factors of ``users`` (user_id)."""
+    spark = users.sparkSession
+    spark.read.text(f"{path}/metadata").coalesce(1).write.text(f"{new_path}/metadata")
+    spark.read.parquet(f"{path}/itemFactors").write.parquet(f"{new_path}/itemFactors")
+    factors = spark.read.parquet(f"{path}/userFactors")
+    join_checked(factors, users.select(F.col("user_id").cast("int").alias("id")), "id", "left_anti").write.parquet(f"{new_path}/userFactors")

@@ -23,10 +23,15 @@ def composed(text: pd.Series) -> pd.Series:
     return text.str.normalize("NFC")
 
 
+def plain_title(title: Column) -> Column:
+    """Lower case in composed form, without the final year and extra white space."""
+    name = F.regexp_replace(F.lower(composed(title)), r"(?U)\([0-9]{4}\)\s*$", "")
+    return F.regexp_replace(F.regexp_replace(name, r"(?U)\s+", " "), "^ | $", "")
+
+
 def movie_name(title: Column) -> Column:
     """A title as people look for it: lower case, without the final year, extra white space and one article."""
-    name = F.regexp_replace(F.lower(composed(title)), r"(?U)\([0-9]{4}\)\s*$", "")
-    name = F.regexp_replace(F.regexp_replace(name, r"(?U)\s+", " "), "^ | $", "")
+    name = plain_title(title)
     return F.when(name.rlike("^(the|an|a) "), F.regexp_replace(name, "^(the|an|a) ", "")).otherwise(
         F.regexp_replace(name, r", (the|an|a)\z", ""))
 

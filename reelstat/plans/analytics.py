@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstat.operators import also_liked as shared_fans
 from reelstat.operators import approx, catalogue, genres, recommend, rollup, search, splits, stats, title_lookup
 from reelstat.sources.tables import read_movies, read_profiles, read_ratings, read_table
 
@@ -218,3 +219,7 @@ def ratings_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def misspelt_title_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return title_lookup.similar_names(read_table(spark, tables_dir, "title_searches"), read_movies(spark, tables_dir))
+
+
+def also_liked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shared_fans.also_liked(read_ratings(spark, tables_dir), read_movies(spark, tables_dir))
