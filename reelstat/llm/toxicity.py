@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,10 +146,21 @@ def fit_machine(terms: list[np.ndarray], toxic: np.ndarray) -> Machine:
     return Machine(bias, table)
 
 
+def pack(machine: Machine) -> bytes:
+    """A machine as it travels to the tasks: half precision, compressed."""
+    return zstandard.compress(np.float32(machine.bias).tobytes() + machine.table.astype(np.float16).tobytes())
+
+
+def unpack(packed: bytes) -> Machine:
+    data = zstandard.decompress(packed)
+    return Machine(float(np.frombuffer(data, np.float32, 1)[0]),
+                   np.frombuffer(data, np.float16, offset=4).reshape(-1, 1 + FACTORS).astype(np.float32))
+
+
 def _fit(sample: pd.DataFrame) -> pd.DataFrame:
     sample = sample.sort_values("order")
     machine = fit_machine(list(sample["terms"]), sample["toxic"].to_numpy(np.float32))
-    return pd.DataFrame({"bias": [machine.bias], "weights": [machine.table.tobytes()]})
+    return pd.DataFrame({"machine": [pack(machine)]})
 
 
 def held_out(doc_id: Column) -> Column:
@@ -156,8 +168,8 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == HELD_OUT_OF_FOUR, F.lit(False))
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> Machine:
-    """Fit on labelled documents that are not held out, at most ``MAX_FIT_DOCUMENTS`` of them.
+def learn(docs: DataFrame, labels: DataFrame) -> bytes:
+    """A packed machine, fitted on labelled documents that are not held out, at most ``MAX_FIT_DOCUMENTS`` of them.
 
     The sample is the labels with the smallest id hashes, so it is the same
     however the tables are stored.  Rows without id or label are not used.
@@ -168,14 +180,13 @@ def learn(docs: DataFrame, labels: DataFrame) -> Machine:
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     terms = sample.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_terms, "toxic int, terms array<int>")
     fitted = (terms.withColumn("order", F.xxhash64("terms")).groupBy()
-              .applyInPandas(_fit, "bias double, weights binary").first())
-    if fitted is None:
-        return fit_machine([], np.zeros(0, np.float32))
-    return Machine(fitted["bias"], np.frombuffer(fitted["weights"], np.float32).reshape(-1, 1 + FACTORS))
+              .applyInPandas(_fit, "machine binary").first())
+    return bytes(fitted["machine"]) if fitted else pack(fit_machine([], np.zeros(0, np.float32)))
 
 
-def _scorer(machine: Machine):
+def _scorer(packed: bytes):
     def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine = unpack(packed)
         for batch in batches:
             for first, end, text, offsets in text_slices(batch["text"]):
                 document, term = document_terms(text, offsets)
@@ -194,8 +205,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     are scored row by row; other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    machine = learn(docs, labels)
-    return (docs.select("doc_id", "text").mapInArrow(_scorer(machine), "doc_id long, score double")
+    return (docs.select("doc_id", "text").mapInArrow(_scorer(learn(docs, labels)), "doc_id long, score double")
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                     (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")))
 
