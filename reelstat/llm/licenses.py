@@ -71,6 +71,7 @@ _VERSIONED = {
     "apache": (["Apache License", "Apache Software License", "ASL"], ["1.1", "2.0"]),
     "mpl": (["Mozilla Public License", "MPL"], ["1.0", "1.1", "2.0"]),
     "epl": (["Eclipse Public License", "EPL"], ["1.0", "2.0"]),
+    "eupl": (["European Union Public Licence", "European Union Public License", "EUPL"], ["1.0", "1.1", "1.2"]),
 }
 _CREATIVE_COMMONS = {
     "by": "Attribution", "by-sa": "Attribution ShareAlike", "by-nd": "Attribution NoDerivatives", "by-nc": "Attribution NonCommercial",
@@ -86,6 +87,9 @@ _OTHER_NAMES = {
     "cc0-1.0": ["CC0 1.0", "CC0 license", "under CC0", "Creative Commons Zero", "creativecommons.org/publicdomain/zero/1.0"],
     "unlicense": ["the Unlicense", "License-Identifier: Unlicense", "unlicense.org"],
     "zlib": ["zlib License", "License-Identifier: Zlib"],
+    "artistic-1.0": ["Artistic License 1.0", "License-Identifier: Artistic-1.0"],
+    "artistic-2.0": ["Artistic License 2.0", "Artistic License version 2.0", "License-Identifier: Artistic-2.0"],
+    "wtfpl": ["WTFPL", "Do What The Fuck You Want To Public License"],
     "bsl-1.0": ["Boost Software License", "License-Identifier: BSL-1.0"],
 }
 
