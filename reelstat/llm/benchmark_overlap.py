@@ -6,15 +6,15 @@ word that the fewest documents use.  Where that word stands fixes where the
 window must begin, which bounds the position and the length left, and the
 window's words are then compared one by one.
 
-Documents are never shuffled: their words stream past a table of windows whose
-size is checked, in blocks when there are more windows than one block holds.
-Everything runs on built-in functions.
+Documents are read twice, to count words and to find windows, however many
+items there are.  Their words stream past a table of windows whose size is
+checked.  Where there are more windows than fit, the words stream past the
+places at which windows can begin, and only the word runs found there are
+shuffled to the windows.  Everything runs on built-in functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +26,9 @@ WINDOW_WORDS = 13
 # A document is contaminated from this share of hit words on.
 CONTAMINATED_PERCENT = 5
 
-# Windows in one broadcast, of about 400 bytes each.
-BLOCK_WINDOWS = 100_000
+# Rows that are broadcast at most: windows take about 400 bytes each, words and beginnings 80.
+BROADCAST_WINDOWS = 100_000
+BROADCAST_WORDS = 500_000
 
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -50,25 +51,47 @@ def item_windows(items: DataFrame) -> DataFrame:
     return words.select("item_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, WINDOW_WORDS))).alias("window")).distinct()
 
 
-def _in_blocks(table: DataFrame, key: str) -> list[DataFrame]:
-    """The table in parts small enough to broadcast."""
-    blocks = 1 + table.count() // BLOCK_WINDOWS
-    return [table.where(F.pmod(F.xxhash64(key), F.lit(blocks)) == i) for i in range(blocks)] if blocks > 1 else [table]
-
-
 def _rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """(window, word, before, size): each window with its word in the fewest documents; windows with an unused word go."""
     places = windows.select("window", F.posexplode("window").alias("before", "as_is")).withColumn("word", F.lower("as_is"))
     vocabulary = places.select("word").distinct().checkpoint()
     used = docs.select(F.explode(F.array_distinct(benchmark_words(F.col("text")))).alias("as_is")).select(F.lower("as_is").alias("word"))
-    frequency = reduce(DataFrame.union, [
-        used.join(F.broadcast(block), "word").groupBy("word").agg(F.count("*").alias("n"))
-        for block in _in_blocks(vocabulary, "word")])
+    if vocabulary.count() <= BROADCAST_WORDS:
+        frequency = F.broadcast(used.join(F.broadcast(vocabulary), "word").groupBy("word").agg(F.count("*").alias("n")))
+    else:
+        frequency = used.groupBy("word").agg(F.count("*").alias("n"))
     ranked = (places.join(frequency, "word", "left").groupBy("window")
               .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word", "before")).alias("rarest")))
     return ranked.where("rarest.n > 0").select("window", "rarest.word", "rarest.before", F.size("window").alias("size"))
 
 
+def _occurrences(texts: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """(text_key, window, start, size): where the windows stand in ``texts`` (text_key, words)."""
+    placed = texts.select("text_key", "words", F.posexplode("words").alias("place", "as_is"))
+    start, n_words, skipped = F.col("place") - F.col("before"), F.size("words"), F.lit(0)
+    few = prefixes.count() <= BROADCAST_WINDOWS
+    begins = F.broadcast(prefixes) if few else prefixes.select("word", "before", "size").distinct().checkpoint()
+    if not few and begins.count() <= BROADCAST_WORDS:
+        begins = F.broadcast(begins)
+    elif not few:
+        # Both sides are shuffled: a word takes only its neighbours along, not the whole text.
+        skipped = F.greatest(F.col("place") - WINDOW_WORDS + 1, F.lit(0))
+        placed = placed.select("text_key", F.slice("words", skipped + 1, 2 * WINDOW_WORDS - 1).alias("words"), "place", "as_is",
+                               n_words.alias("n_words"))
+        n_words = F.col("n_words")
+    # Compared as one string: a higher-order function here would end code
+    # generation, and every word's row would then carry a copy of all words.
+    # Spark may look at it before it drops beginnings outside the text.
+    occurrence = _lower(F.array_join(F.slice("words", F.greatest(start - skipped, F.lit(0)) + 1, F.col("size")), " "))
+    found = (placed.join(begins, F.lower("as_is") == F.col("word"))
+             .where((start >= 0) & (start + F.col("size") <= n_words)))
+    if few:
+        return found.where(occurrence == F.array_join("window", " ")).select("text_key", "window", start.alias("start"), "size")
+    return (found.select("text_key", start.alias("start"), "size", occurrence.alias("occurrence"))
+            .join(prefixes.select("window", F.array_join("window", " ").alias("occurrence")), "occurrence")
+            .select("text_key", "window", "start", "size"))
+
+
 def find_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     """(doc_id, n_words, n_hit, item_ids, contaminated) for every row of ``docs`` (doc_id, text).
 
@@ -86,18 +109,8 @@ def find_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
     prefixes = _rarest_words(docs, owned.select("window").distinct()).checkpoint()
 
     text_key = F.md5(F.coalesce("text", F.lit("")))
-    placed = docs.select(text_key.alias("text_key"), benchmark_words(F.col("text")).alias("words"))
-    placed = placed.select("text_key", "words", F.posexplode("words").alias("place", "as_is"))
-    start = F.col("place") - F.col("before")
-    # Compared as one string: a higher-order function here would end code
-    # generation, and every word's row would then carry a copy of all words.
-    occurrence = _lower(F.array_join(F.slice("words", start + 1, F.col("size")), " "))
-    found = reduce(DataFrame.union, [
-        placed.join(F.broadcast(block), F.lower("as_is") == F.col("word"))
-        .where((start >= 0) & (start + F.col("size") <= F.size("words")))
-        .where(occurrence == F.array_join("window", " "))
-        .select("text_key", "window", start.alias("start"), F.col("size"))
-        for block in _in_blocks(prefixes, "window")]).distinct().checkpoint()
+    texts = docs.select(text_key.alias("text_key"), benchmark_words(F.col("text")).alias("words"))
+    found = _occurrences(texts, prefixes).distinct().checkpoint()
 
     # Windows in order of their start; each adds the words after the furthest end so far.
     spans = F.array_sort(F.collect_set(F.struct("start", "size")))

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelstat.llm import near_duplicates, repeated_passages
+from reelstat.llm import benchmark_overlap, near_duplicates, repeated_passages
 from reelstat.llm.benchmark_overlap import find_overlaps
 from reelstat.llm.components import components
 from reelstat.llm.line_frequency import judge_documents, remove_frequent_lines
@@ -123,7 +123,10 @@ def test_a_common_run_of_words_spreads_over_buckets(spark, monkeypatch):
     assert len(sizes) > 20 and max(sizes) < 0.2 * sum(sizes)
 
 
-def test_benchmark_overlap(spark, docs, rows):
+@pytest.mark.parametrize("windows_limit, words_limit", [(100_000, 500_000), (3, 500_000), (3, 3)])
+def test_benchmark_overlap(spark, docs, rows, monkeypatch, windows_limit, words_limit):
+    monkeypatch.setattr(benchmark_overlap, "BROADCAST_WINDOWS", windows_limit)
+    monkeypatch.setattr(benchmark_overlap, "BROADCAST_WORDS", words_limit)
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lower(t))
     items = [(1, rows[10][1]), (12, " ".join(split(rows[30][1])[3:25]).title()), (3, "ONE, two"), (4, None), (5, "!?"), (1, rows[10][1])]
     windows = {}
