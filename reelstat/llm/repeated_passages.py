@@ -1,10 +1,11 @@
 """Passages that stand in more than one document, found by super-k-mers.
 
 A window is 13 consecutive words of one document.  Consecutive windows with
-the same minimiser (the smallest hash among their runs of three words) travel as one
-packed string to the bucket of that minimiser, so equal windows always meet
-and overlapping ones are sent once.  The bucket unpacks its strings, sorts the
-windows and finds the smallest document in which each starts.
+the same minimiser (the smallest hash among their runs of three words, or of
+more in a large corpus) travel as one packed string to the bucket of that
+minimiser, so equal windows always meet and overlapping ones are sent once.
+The bucket unpacks its strings, sorts the windows and finds the smallest
+document in which each starts.
 
 Before anything is sent, a task drops packed strings that it has seen in a
 smaller document: all their windows are known to be repeats.  A passage shared
@@ -14,7 +15,10 @@ compressed together.
 A minimiser that would overfill a bucket, such as a byline with other words
 around it each time, is found beforehand from a sample.  Its windows travel
 singly, as two hashes each, to buckets by their own hash: equal windows still
-meet, and the others spread over all tasks.
+meet, and the others spread over all tasks.  A bitmap of bounded size tells
+frequent minimisers; others that share a cell with one go the same way.  A task
+remembers the windows that it last met more than once, so a window that stands
+in a third of all documents leaves each task a few times, not once per text.
 """
 
 from __future__ import annotations
@@ -31,7 +35,10 @@ from reelstat.llm.words import Words, find_words, mix, run_hashes, text_slices,
 from reelstat.sources.tables import read_table
 
 WINDOW_WORDS = 13
+
+# Runs of so many words are rare enough to deal text by, up to this much text; each further word serves 32 times as much.
 MINIMISER_WORDS = 3
+MINIMISER_TEXT_BYTES = 1_000_000_000
 
 # Text that one bucket should hold once unpacked, with its overlaps.
 BUCKET_BYTES = 6_000_000
@@ -41,6 +48,13 @@ PACKED_GROWTH = 3
 SAMPLE_SHARE = 1 / 16
 SAMPLE_BYTES = 64_000_000
 
+# Cells of the bitmap of frequent minimisers: 64 for each bucket, but 8 MB in all at most.
+MAP_CELLS = 1 << 15
+MAX_MAP_CELLS = 1 << 26
+
+# Repeated windows that a task remembers, of 24 bytes each.
+REMEMBERED_WINDOWS = 200_000
+
 _SECOND_SALT = np.uint64(0xD6E8FEB86659FD93)
 _SENT_DDL = "bucket int, packed binary, doc_id long, first int, words int"
 _SENT = pa.schema([("bucket", pa.int32()), ("packed", pa.binary()), ("doc_id", pa.int64()),
@@ -63,41 +77,68 @@ def _runs(doc_id: np.ndarray, start: np.ndarray, words: int) -> tuple[np.ndarray
     return doc_id[first], start[first], start[last[:len(first)]] + words - start[first]
 
 
-def _super_k_mers(words: Words) -> tuple[np.ndarray, ...]:
+def minimiser_words(size: int) -> int:
+    """Words in a minimiser for ``size`` bytes of text."""
+    return MINIMISER_WORDS + min(5, int(np.log(max(1, size / MINIMISER_TEXT_BYTES)) / np.log(32)))
+
+
+def _super_k_mers(words: Words, k: int) -> tuple[np.ndarray, ...]:
     """Start and hash of each window, and minimiser, first and last window of each run of windows that share one."""
     starts, windows = word_windows(words, WINDOW_WORDS)
     if not len(starts):
         return starts, windows, windows, starts, starts
-    at_word = np.arange(len(words.hashes) - MINIMISER_WORDS + 1)
-    smallest = run_hashes(words.hashes, at_word, at_word + MINIMISER_WORDS)
-    for step in (1, 2, 4, 3):  # minima over 2, 4, 8 and all 11 runs of a window
+    at_word = np.arange(len(words.hashes) - k + 1)
+    smallest = run_hashes(words.hashes, at_word, at_word + k)
+    covered, runs = 1, WINDOW_WORDS - k + 1
+    while covered < runs:  # minima over 2, 4, 8 and then all runs of a window
+        step = min(covered, runs - covered)
         smallest = np.minimum(smallest[:-step], smallest[step:])
+        covered += step
     minimiser = smallest[starts]
     new = np.append(True, (minimiser[1:] != minimiser[:-1]) | (np.diff(starts) > 1))
     first = np.flatnonzero(new)
     return starts, windows, minimiser[first], first, np.append(first[1:], len(starts)) - 1
 
 
-def _minimiser_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, text, offsets in text_slices(batch["text"], 3 << 20):
-            words = find_words(text, offsets)
-            starts, _, minimiser, first, last = _super_k_mers(words)
-            if len(starts):
-                size = words.ends[starts[last] + WINDOW_WORDS - 1] - words.starts[starts[first]]
-                distinct, at = np.unique(minimiser, return_inverse=True)
-                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(
-                    np.bincount(at, size).astype(np.int64))], ["minimiser", "bytes"])
-
-
-def _frequent_minimisers(docs: DataFrame, size: int) -> np.ndarray:
-    """Minimisers whose strings would fill a bucket by themselves."""
+def _cell(minimiser: np.ndarray, cells: int) -> np.ndarray:
+    return (mix(minimiser) >> np.uint64(32)) & np.uint64(cells - 1)
+
+
+def _cell_bytes(k: int, cells: int):
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, text, offsets in text_slices(batch["text"], 3 << 20):
+                words = find_words(text, offsets)
+                starts, _, minimiser, first, last = _super_k_mers(words, k)
+                if len(starts):
+                    size = words.ends[starts[last] + WINDOW_WORDS - 1] - words.starts[starts[first]]
+                    distinct, at = np.unique(_cell(minimiser, cells), return_inverse=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(distinct.astype(np.int64)), pa.array(
+                        np.bincount(at, size).astype(np.int64))], ["cell", "bytes"])
+    return weigh
+
+
+def _frequent_cells(docs: DataFrame, size: int, buckets: int) -> np.ndarray:
+    """A bitmap of minimisers by ``_cell``: set where their strings would fill a bucket by themselves."""
+    cells = min(MAX_MAP_CELLS, max(MAP_CELLS, 1 << (64 * buckets - 1).bit_length()))
     share = min(1.0, max(SAMPLE_SHARE, SAMPLE_BYTES / max(size, 1)))
     sample = docs if share == 1 else docs.sample(share, seed=13)
-    found = (sample.select("text").mapInArrow(_minimiser_bytes, "minimiser long, bytes long")
-             .groupBy("minimiser").agg(F.sum("bytes").alias("bytes"))
-             .where(F.col("bytes") * PACKED_GROWTH > share * BUCKET_BYTES).select("minimiser").toArrow())
-    return found["minimiser"].to_numpy().astype(np.int64).view(np.uint64)
+    # Spark counts the positions of a bitmap from one, in parts of 32,768 bits.
+    position = F.col("cell") + 1
+    parts = (sample.select("text").mapInArrow(_cell_bytes(minimiser_words(size), cells), "cell long, bytes long")
+             .groupBy("cell").agg(F.sum("bytes").alias("bytes"))
+             .where(F.col("bytes") * PACKED_GROWTH > share * BUCKET_BYTES)
+             .groupBy(F.bitmap_bucket_number(position).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits")).collect())
+    bitmap = np.zeros((cells // MAP_CELLS, MAP_CELLS // 8), np.uint8)
+    for row in parts:
+        bitmap[row.part - 1] = np.frombuffer(row.bits, np.uint8)
+    return bitmap.ravel()
+
+
+def _is_frequent(minimiser: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    cell = _cell(minimiser, 8 * len(bitmap)).astype(np.int64)
+    return (bitmap[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
 
 
 def _known(window: np.ndarray, second: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,14 +164,38 @@ def _packed_batch(bucket: np.ndarray, packed: list[bytes]) -> pa.RecordBatch:
         pa.nulls(n, pa.int32()), pa.nulls(n, pa.int32())], schema=_SENT)
 
 
-def _packer(buckets: int, frequent: np.ndarray):
+class _Remembered:
+    """The smallest document of each window that a task met more than once, as far as there is room."""
+
+    def __init__(self):
+        self.window = self.second = np.zeros(0, np.uint64)
+        self.owner = np.zeros(0, np.int64)
+
+    def known(self, window: np.ndarray, second: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``_known`` for these windows and all remembered ones; remembers those that repeat."""
+        old = len(self.window)
+        window, second, owner = (np.append(*pair) for pair in (
+            (self.window, window), (self.second, second), (self.owner, owner)))
+        order, known = _known(window, second, owner)
+        new = np.append(True, (np.diff(window[order]) != 0) | (np.diff(second[order]) != 0))[:len(order)]
+        lead = np.flatnonzero(new)
+        smallest, repeated = order[lead], np.diff(np.append(lead, len(order))) > 1
+        # Windows that repeat in these texts come first; older ones take the room that is left.
+        kept = np.append(smallest[repeated], smallest[~repeated & (smallest < old)])[:REMEMBERED_WINDOWS]
+        self.window, self.second, self.owner = window[kept], second[kept], owner[kept]
+        own = order >= old
+        return order[own] - old, known[own]
+
+
+def _packer(buckets: int, k: int, frequent: np.ndarray):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=3).compress
+        remembered = _Remembered()
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for at, end, text, offsets in text_slices(batch["text"], 3 << 20):
                 words = find_words(text, offsets)
-                starts, windows, minimiser, first, last = _super_k_mers(words)
+                starts, windows, minimiser, first, last = _super_k_mers(words, k)
                 if not len(starts):
                     continue
                 word, count = starts[first], starts[last] + WINDOW_WORDS - starts[first]
@@ -151,7 +216,7 @@ def _packer(buckets: int, frequent: np.ndarray):
                     yield _found_batch(np.repeat(owner[repeat], spans), window, buckets)
 
                 sent = order[~known]
-                single = np.isin(minimiser[sent], frequent)
+                single = _is_frequent(minimiser[sent], frequent)
                 if single.any():
                     alone, sent = sent[single], sent[~single]
                     spans = last[alone] - first[alone] + 1
@@ -159,7 +224,7 @@ def _packer(buckets: int, frequent: np.ndarray):
                     begin, window, own = starts[at_window], windows[at_window], np.repeat(owner[alone], spans)
                     where = (begin - np.repeat(words.bounds[row[alone]], spans)).astype(np.int32)
                     second = run_hashes(words.hashes ^ _SECOND_SALT, begin, begin + WINDOW_WORDS)
-                    order, known = _known(window, second, own)
+                    order, known = remembered.known(window, second, own)
                     if known.any():
                         yield _found_batch(own[order[known]], where[order[known]], buckets)
                     order = order[~known]
@@ -228,7 +293,8 @@ def _sort_bucket(table: pa.Table) -> pa.Table:
 def deal_windows(docs: DataFrame) -> DataFrame:
     """Packed windows of ``docs`` (doc_id, text) by ``bucket``; equal windows share one."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return docs.mapInArrow(_packer(1 + size * PACKED_GROWTH // BUCKET_BYTES, _frequent_minimisers(docs, size)), _SENT_DDL)
+    buckets = 1 + size * PACKED_GROWTH // BUCKET_BYTES
+    return docs.mapInArrow(_packer(buckets, minimiser_words(size), _frequent_cells(docs, size, buckets)), _SENT_DDL)
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:

@@ -93,9 +93,10 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 10 for i in range(10, 61)} | {2: 2, 3: 2}
 
 
-@pytest.mark.parametrize("bucket_bytes", [6_000_000, 3_000])
-def test_repeated_passages(docs, rows, monkeypatch, bucket_bytes):
+@pytest.mark.parametrize("bucket_bytes, minimiser_text", [(6_000_000, 1_000_000_000), (3_000, 1_000_000_000), (3_000, 1)])
+def test_repeated_passages(docs, rows, monkeypatch, bucket_bytes, minimiser_text):
     monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(repeated_passages, "MINIMISER_TEXT_BYTES", minimiser_text)
     first = {}
     for i, t in rows:
         w = _words(t)
@@ -110,6 +111,35 @@ def test_repeated_passages(docs, rows, monkeypatch, bucket_bytes):
     assert got == want and sum(w[1] > 0 for w in want.values()) > 10
 
 
+def test_windows_known_from_earlier_texts(monkeypatch):
+    """A task drops what it sent for a smaller document, and forgets the oldest windows when its room is full."""
+    monkeypatch.setattr(repeated_passages, "REMEMBERED_WINDOWS", 2)
+    seen = repeated_passages._Remembered()
+
+    def known(windows, owners):
+        window = np.array(windows, np.uint64)
+        order, is_known = seen.known(window, window + np.uint64(9), np.array(owners))
+        assert sorted(order.tolist()) == list(range(len(windows)))
+        return sorted(order[is_known].tolist())
+
+    assert known([5, 5, 6], [2, 1, 1]) == [0]
+    assert known([5, 6, 7], [3, 3, 3]) == [0]
+    assert known([5, 5], [0, 1]) == [1]
+    assert known([5], [1]) == [0]
+    assert known([7, 7, 8, 8], [1, 2, 1, 2]) == [1, 3]
+    assert known([5], [1]) == []
+    assert known([], []) == []
+
+
+def test_frequent_minimisers_are_told_by_a_bitmap():
+    bitmap = np.zeros(4096, np.uint8)
+    values = np.arange(1000, dtype=np.uint64)
+    cell = int(repeated_passages._cell(values, 1 << 15)[7])
+    bitmap[cell // 8] |= 1 << cell % 8
+    assert 7 in np.flatnonzero(repeated_passages._is_frequent(values, bitmap)) and repeated_passages._is_frequent(values, bitmap).sum() < 5
+    assert [repeated_passages.minimiser_words(n) for n in (0, 10**9, 10**11, 10**14, 10**30)] == [3, 3, 4, 6, 8]
+
+
 def test_a_common_run_of_words_spreads_over_buckets(spark, monkeypatch):
     """A byline with other words around it in every document does not fill one bucket."""
     monkeypatch.setattr(repeated_passages, "BUCKET_BYTES", 20_000)
