@@ -28,7 +28,7 @@ SHINGLE_WORDS = 5
 MIN_CONTAINED = 0.75
 BANDS = 48
 
-# Notices and opening sentences by which licences are recognised, as their stewards publish them.
+# Notices and sentences by which licences are recognised, as their stewards publish them.
 TEMPLATES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -36,12 +36,18 @@ TEMPLATES = {
     "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0",
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3",
+    "gpl-1.0-program": "This program is free software; you can redistribute it and/or modify it under the terms of the "
+                       "GNU General Public License as published by the Free Software Foundation; either version 1, or (at "
+                       "your option) any later version",
     "gpl-2.0-program": "This program is free software; you can redistribute it and/or modify it under the terms of the "
                        "GNU General Public License as published by the Free Software Foundation; either version 2 of "
                        "the License, or (at your option) any later version",
     "gpl-3.0-program": "This program is free software: you can redistribute it and/or modify it under the terms of the "
                        "GNU General Public License as published by the Free Software Foundation, either version 3 of "
                        "the License, or (at your option) any later version",
+    "lgpl-2.0-library": "This library is free software; you can redistribute it and/or modify it under the terms of the "
+                        "GNU Library General Public License as published by the Free Software Foundation; either version "
+                        "2 of the License, or (at your option) any later version",
     "lgpl-2.1-library": "This library is free software; you can redistribute it and/or modify it under the terms of the "
                         "GNU Lesser General Public License as published by the Free Software Foundation; either version "
                         "2.1 of the License, or (at your option) any later version",
@@ -61,6 +67,62 @@ TEMPLATES = {
     "mit": "Released under the MIT License",
     "mit-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                       "associated documentation files, to deal in the Software without restriction",
+    # Passages of the full texts, so that a licence is also known by a later part of it.
+    "mit-conditions": "The above copyright notice and this permission notice shall be included in all copies or substantial "
+                      "portions of the Software",
+    "mit-warranty": 'The software is provided "as is", without warranty of any kind, express or implied, including but not '
+                    "limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In "
+                    "no event shall the authors or copyright holders be liable for any claim, damages or other liability",
+    "bsd-conditions": "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+                      "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+                      "list of conditions and the following disclaimer in the documentation and/or other materials provided "
+                      "with the distribution",
+    "bsd-3-clause-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                          "or promote products derived from this software without specific prior written permission",
+    "bsd-warranty": 'This software is provided by the copyright holders and contributors "as is" and any express or implied '
+                    "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a "
+                    "particular purpose are disclaimed",
+    "isc-warranty": 'The software is provided "as is" and the author disclaims all warranties with regard to this software '
+                    "including all implied warranties of merchantability and fitness",
+    "zlib-conditions": "The origin of this software must not be misrepresented; you must not claim that you wrote the "
+                       "original software. If you use this software in a product, an acknowledgment in the product "
+                       "documentation would be appreciated but is not required",
+    "bsl-1.0-permission": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of "
+                          'the software and accompanying documentation covered by this license (the "Software") to use, '
+                          "reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative "
+                          "works of the Software",
+    "unlicense-permission": "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either "
+                            "in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and "
+                            "by any means",
+    "apache-2.0-definitions": '"License" shall mean the terms and conditions for use, reproduction, and distribution as '
+                              "defined by Sections 1 through 9 of this document",
+    "apache-2.0-copyright": "Subject to the terms and conditions of this License, each Contributor hereby grants to You a "
+                            "perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to "
+                            "reproduce, prepare Derivative Works of, publicly display, publicly perform, sublicense, and "
+                            "distribute the Work and such Derivative Works in Source or Object form",
+    "apache-2.0-redistribution": "You may reproduce and distribute copies of the Work or Derivative Works thereof in any "
+                                 "medium, with or without modifications, and in Source or Object form, provided that You meet "
+                                 "the following conditions",
+    "apache-2.0-warranty": "Unless required by applicable law or agreed to in writing, Licensor provides the Work (and each "
+                           'Contributor provides its Contributions) on an "as is" basis, without warranties or conditions of '
+                           "any kind, either express or implied",
+    "apache-2.0-notice-warranty": "Unless required by applicable law or agreed to in writing, software distributed under the "
+                                  'License is distributed on an "as is" basis, without warranties or conditions of any kind, '
+                                  "either express or implied",
+    "gpl-preamble": "The licenses for most software are designed to take away your freedom to share and change it",
+    "gpl-terms": "This License applies to any program or other work which contains a notice placed by the copyright "
+                 "holder saying it may be distributed under the terms of this General Public License",
+    "gpl-3.0-preamble": "The licenses for most software and other practical works are designed to take away your freedom to "
+                        "share and change the works",
+    "gpl-3.0-terms": "All rights granted under this License are granted for the term of copyright on the Program, and are "
+                     "irrevocable provided the stated conditions are met",
+    "mpl-2.0-grant": "Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license under intellectual "
+                     "property rights (other than patent or trademark) Licensable by such Contributor",
+    "artistic-1.0-preamble": "The intent of this document is to state the conditions under which a Package may be copied, "
+                             "such that the Copyright Holder maintains some semblance of artistic control over the "
+                             "development of the package",
+    "cc0-1.0-waiver": "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and "
+                      "surrenders all of Affirmer's Copyright and Related Rights",
 }
 
 # Names of licences that come in versions.
