@@ -123,3 +123,13 @@ def test_job_reads_csv_inputs(spark, small_dir):
     assert key == sorted((r.user_id, r.rank, r.movie_id, r.title)
                          for r in from_parquet["recommendations"].collect())
     assert {r.scope for r in result["metrics"].collect()} == {"all", "profile"}
+
+
+def test_training_drops_the_shuffle_files_of_earlier_iterations(spark, monkeypatch):
+    # Made-up ratings.
+    rows = spark.createDataFrame([(u, m, float(1 + (u * m) % 5)) for u in range(6) for m in range(6)],
+                                 "user_id long, movie_id long, rating double")
+    intervals, fit = [], als.ALS.fit
+    monkeypatch.setattr(als.ALS, "fit", lambda self, data: intervals.append(self.getCheckpointInterval()) or fit(self, data))
+    als.train(rows, rank=2, iterations=2, blocks=2)
+    assert intervals == [1] and spark.sparkContext.getCheckpointDir()
