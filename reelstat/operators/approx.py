@@ -1,7 +1,8 @@
 """Approximate distinct counts and rating quantiles.
 
-Distinct raters use HyperLogLog++ sketches, merged map-side, so memory per
-movie is fixed whatever its popularity.  Quantiles of ratings are read from
+Distinct raters use HyperLogLog sketches, merged map-side.  A sketch stays
+small while its movie has few raters and has a fixed size from then on, and
+tasks with many movies sort them instead of holding all their sketches.  Quantiles of ratings are read from
 per-value histograms: the rating scale has few distinct values, so the
 ratings collapse to one row per (movie, value) before any shuffle, and the
 chosen quantile is always a rating value that occurs, with no rank error
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 from reelstat.functions.columns import genre_pieces
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per movie (HLL++ with relative error ``rsd``)."""
+# Sketches of 2^14 registers have a relative standard error of 0.8 %.
+SKETCH_BITS = 14
+
+
+def approx_distinct_raters(ratings: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
+    """Estimated distinct users per movie, from a HyperLogLog sketch of ``2^sketch_bits`` registers."""
     return ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("n_users_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", sketch_bits)).cast("double").alias("n_users_approx"))
 
 
 def _histogram_quantiles(hist: DataFrame, key: str, probs: dict[str, float]) -> DataFrame:

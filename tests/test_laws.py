@@ -47,6 +47,13 @@ def test_approx_distinct_raters_within_bound(spark, odd_dir):
     assert all(abs(got[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
 
 
+def test_distinct_raters_do_not_hold_the_sketches_of_all_movies(spark, odd_dir):
+    found = approx.approx_distinct_raters(read_ratings(spark, odd_dir))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Unlike HashAggregate, this one sorts as soon as a task has many keys.
+    assert " ObjectHashAggregate(" in plan and " HashAggregate(" not in plan
+
+
 def test_approx_median_rank_bound(spark, odd_dir):
     got = {r.movie_id: r for r in approx.approx_median_rating(read_ratings(spark, odd_dir)).collect()}
     for m, rows in _ratings_by_movie(odd_dir).items():
