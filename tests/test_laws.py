@@ -114,3 +114,10 @@ def test_profile_split_with_hot_user_matches_brute_force(spark):
         for i, (_, m, r) in enumerate(items):
             want[(u, m, r, i < k)] += 1
     assert got == want
+
+
+def test_unseen_candidates_are_found_without_moving_pairs(spark, odd_dir):
+    pairs = splits.unseen_candidates(read_profiles(spark, odd_dir), read_movies(spark, odd_dir))
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    # An anti-join on both ids would send every pair through a shuffle once profiles are too large to broadcast.
+    assert "LeftAnti" not in plan
