@@ -61,6 +61,7 @@ def similar_names(searches: DataFrame, movies: DataFrame) -> DataFrame:
     lookups = F.flatten(F.transform(lengths, lambda n: F.flatten(F.transform(
         pieces, lambda nth: F.transform(shifts, lambda shift: _piece(F.col("typed"), n, nth, shift))))))
     typed = wanted.select("typed").distinct().select("typed", F.explode(F.array_distinct(lookups)).alias("piece"))
-    found = (typed.join(index, "piece").select("typed", "name").distinct()
+    # Pieces are many times larger than the tables they come from, which Spark would take for small enough to broadcast.
+    found = (typed.join(index.hint("merge"), "piece").select("typed", "name").distinct()
              .withColumn("edits", F.levenshtein("typed", "name", MAX_EDITS)).where("edits >= 0"))
-    return wanted.join(found, "typed").join(names, "name").select("search_id", "name", "edits", "n_movies")
+    return wanted.join(found.hint("merge"), "typed").join(names.hint("merge"), "name").select("search_id", "name", "edits", "n_movies")

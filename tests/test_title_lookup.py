@@ -57,3 +57,10 @@ def test_short_and_long_names(spark):
     searches = spark.createDataFrame(list(enumerate(typed)), "search_id long, typed string")
     movies = spark.createDataFrame([(t,) for t in titles], "title string")
     assert {tuple(r) for r in similar_names(searches, movies).collect()} == _similar(enumerate(typed), titles)
+
+
+def test_pieces_are_not_broadcast(spark):
+    searches = spark.createDataFrame([(1, "Heat")], "search_id long, typed string")
+    movies = spark.createDataFrame([("Heat (1995)",)], "title string")
+    plan = similar_names(searches, movies)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
