@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,14 +163,15 @@ def _pair(x, y):
     return F.least(x, y).alias("a"), F.greatest(x, y).alias("b")
 
 
-def _hub_pairs(members: DataFrame, priority: str) -> DataFrame:
-    """Each member of a band with the band's hubs.
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Each member (doc_id, band, n) of a band of ``n`` documents with the band's hubs.
 
-    Members are dealt over the hubs by hash; the highest priority in each share is its hub.
+    Members are dealt over the hubs by hash; the one in each share that meets the most documents is its hub.
     """
     share = F.pmod(F.xxhash64("doc_id", "band"), F.lit(HUBS))
-    hubs = members.groupBy("band").agg(*[
-        F.max(F.when(share == i, F.struct(priority, "doc_id")))["doc_id"].alias(f"h{i}") for i in range(HUBS)])
+    meets = F.sum("n").over(Window.partitionBy("doc_id"))
+    hubs = members.select("doc_id", "band", meets.alias("meets")).groupBy("band").agg(*[
+        F.max(F.when(share == i, F.struct("meets", "doc_id")))["doc_id"].alias(f"h{i}") for i in range(HUBS)])
     hubs = hubs.select((F.col("band") + 0).alias("band"), F.array(*[f"h{i}" for i in range(HUBS)]).alias("hubs"))
     return (members.join(hubs, "band").select("doc_id", F.explode("hubs").alias("hub"))
             .where("doc_id != hub").select(*_pair(F.col("doc_id"), F.col("hub"))).distinct())
@@ -293,9 +294,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
              .select(F.explode("ids").alias("x"), "ids").select("x", F.explode("ids").alias("y"))
              .where("x < y").select(*_pair(F.col("x"), F.col("y"))).distinct())
     large = bands.where(F.col("n") > SMALL_BAND)
-    meets = large.groupBy("doc_id").agg(F.sum("n").alias("meets"))
-    first = _hub_pairs(large.join(meets, "doc_id"), "meets")
-    links = _similar(small.union(first).distinct(), members)
+    links = _similar(small.union(_hub_pairs(large)).distinct(), members)
     links = links.union(_links_between_components(large, components(links), members))
     found = components(links)
 

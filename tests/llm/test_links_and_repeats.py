@@ -219,3 +219,11 @@ def test_lines_that_a_host_repeats_are_removed(spark):
     got = {r.doc_id: r.text for r in remove_frequent_lines(docs).collect()}
     # Host b has only five texts, too few to tell.
     assert got == {i: "\n".join((text or "").split("\n")[1:4]) if host == "a" else text or "" for i, host, text in rows}
+
+
+def test_hub_is_the_member_that_meets_most_documents(spark):
+    """Its count of documents is not joined back to every band."""
+    rows = [(d, b, 9) for b in (1, 2) for d in range(9)] + [(4, 5, 100)]
+    pairs = near_duplicates._hub_pairs(spark.createDataFrame(rows, "doc_id long, band long, n long"))
+    assert {(min(d, 4), max(d, 4)) for d in range(9) if d != 4} <= {tuple(r) for r in pairs.collect()}
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
