@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import math
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from reelstat import schemas
 from reelstat.operators import model as als
 from reelstat.plans import ingest, model_quality, refresh
-from reelstat.session import fresh_work_dir
+from reelstat.session import drop_unused_shuffle_files, fresh_work_dir
 from reelstat.sources.tables import read_movie_lines, read_profiles, read_rating_lines, read_ratings
 from tests.conftest import duck_rows, spark_rows
 
@@ -82,3 +84,19 @@ def test_refresh_twice(spark, small_dir):
     again, sizes_again, _ = run()
     assert again == before and sizes_again == sizes
     assert spark.table(f"published_{ratings}_quarantine").count() == sizes["quarantine"]
+
+
+def test_training_files_are_dropped_when_settings_are_chosen(spark, small_dir):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    count = lambda: sum(len(glob.glob(f"{folder}/*/shuffle_*.data")) for folder in folders)
+    drop_unused_shuffle_files(spark)
+    time.sleep(3)
+    before = count()
+    als.train(read_ratings(spark, small_dir).where("rating is not null"), rank=2, blocks=4)
+    of_one = count() - before
+    model_quality.choose_settings(read_ratings(spark, small_dir), ranks=(2,), regularisations=(0.1, 0.4), blocks=4)
+    deadline = time.time() + 20
+    # Four trainings by now; the last one's files may still be there, and those of its evaluation.
+    while count() > before + 2 * of_one and time.time() < deadline:
+        time.sleep(0.2)
+    assert count() <= before + 2 * of_one
