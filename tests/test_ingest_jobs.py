@@ -167,3 +167,15 @@ def test_ingest_writes_both_tables(spark, odd_dir):
         spark_rows(rating_exports.ratings_quarantine(lines)))
     with pytest.raises(Exception):
         ingest.ingest_ratings(spark, lines, out)
+
+
+def test_restarts_do_not_grow_with_the_number_of_files(spark, tmp_path, monkeypatch):
+    # Made-up export files of one rating each.
+    lines = [(f"incoming/ratings/day=2020-01-01/{f:02}.csv", n, line) for f in range(24)
+             for n, line in [(1, "userId,movieId,rating,timestamp"), (2, f"{f + 1},7,4.5,100")]]
+    spark.createDataFrame(lines, "path string, line_no long, line string").coalesce(1).write.parquet(f"{tmp_path}/rating_lines.parquet")
+    runs, run = [], ingest.ingest_ratings_incrementally
+    monkeypatch.setattr(ingest, "ingest_ratings_incrementally", lambda *a, **b: runs.append(run(*a, **b)) or runs[-1])
+    got = ingest.ratings_ingest_restart_job(spark, str(tmp_path))
+    assert sorted(r.user_id for r in got.collect()) == list(range(1, 25))
+    assert 2 < sum(runs) <= ingest.RESTARTS
