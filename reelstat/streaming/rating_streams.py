@@ -11,6 +11,8 @@ functions serve a continuously running query with another trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from reelstat import schemas
 from reelstat.functions.columns import epoch_day
 from reelstat.operators.ranking import top_k
 from reelstat.operators.sittings import GAP_SECONDS, merge_sittings, single_ratings, sitting_report
-from reelstat.operators.stats import version_order
+from reelstat.operators.stats import latest_rating_per_pair
 from reelstat.sources import rating_exports
 from reelstat.sources.staging import append_batch, newest_rows, read_if_written
 
@@ -74,6 +76,17 @@ def _run_updates(changes: DataFrame, out_root: str, keys: list[str]) -> DataFram
     return newest_rows(read_if_written(changes.sparkSession, table, schema), keys)
 
 
+def _run_parts(rows: DataFrame, summary: Callable[[DataFrame], DataFrame], out_root: str) -> DataFrame:
+    """Append the summary of every batch to a table; returns its rows, each with its ``batch``.
+
+    The rows of a batch that was written twice after a stop stand there twice.
+    """
+    table = f"{out_root}/table"
+    _run(rows.writeStream.foreachBatch(lambda batch, batch_id: append_batch(summary(batch), table, batch_id)), f"{out_root}/checkpoint")
+    schema = summary(rows.sparkSession.createDataFrame([], rows.schema)).schema
+    return read_if_written(rows.sparkSession, table, T.StructType([*schema, T.StructField("batch", T.LongType())]))
+
+
 def running_rating_counts(spark: SparkSession, source: str, out_root: str,
                           files_per_trigger: int | None = None) -> DataFrame:
     """Per-movie ratings rows, kept current as rows arrive."""
@@ -85,12 +98,13 @@ def running_rating_counts(spark: SparkSession, source: str, out_root: str,
 def running_latest_ratings(spark: SparkSession, source: str, out_root: str,
                            files_per_trigger: int | None = None) -> DataFrame:
     """Current rating per (user, movie) whatever the arrival order: greatest ts, then
-    non-null rating, then higher rating.  State is one entry per pair, kept in RocksDB."""
-    use_disk_backed_state(spark)
-    latest = ratings_stream(spark, source, files_per_trigger).groupBy("user_id", "movie_id").agg(
-        F.max(F.struct(version_order("ts", "rating").alias("key"), "rating", "ts")).alias("v"))
-    rows = latest.select("user_id", "movie_id", F.col("v.rating").alias("rating"), F.col("v.ts").alias("ts"))
-    return _run_updates(rows, out_root, ["user_id", "movie_id"])
+    non-null rating, then higher rating.
+
+    Each batch appends its own latest ratings; reading takes the latest of
+    all batches, so no pair is looked up when a new rating arrives.
+    """
+    parts = _run_parts(ratings_stream(spark, source, files_per_trigger), latest_rating_per_pair, out_root)
+    return latest_rating_per_pair(parts)
 
 
 def running_daily_movie_counts(spark: SparkSession, source: str, out_root: str,

@@ -3,6 +3,7 @@ equal to the batch operator over the whole table."""
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections import Counter
 
@@ -148,3 +149,10 @@ def test_registered_watermarked_job(spark, small_dir):
     counts = streams.stream_watermarked_hourly(spark, small_dir, files_per_trigger=1)
     assert counts.columns == ["hour_start", "movie_id", "n"]
     assert counts.where("n < 1").count() == 0
+
+
+@pytest.mark.parametrize("run", [rs.running_latest_ratings])
+def test_no_state_is_kept_for_earlier_ratings(spark, small_dir, run):
+    out = tempfile.mkdtemp(prefix="stream-")
+    assert run(spark, f"{small_dir}/ratings.parquet", out).count() > 0
+    assert "offsets" in os.listdir(f"{out}/checkpoint") and "state" not in os.listdir(f"{out}/checkpoint")
