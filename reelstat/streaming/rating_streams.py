@@ -111,16 +111,16 @@ def running_daily_movie_counts(spark: SparkSession, source: str, out_root: str,
                                files_per_trigger: int | None = None) -> DataFrame:
     """Per UTC day of ``ts`` and movie: rows and mean rating; late rows update their day.
 
-    Nothing is dropped, so state grows with days x movies; it is kept in RocksDB.
+    Each batch appends the sums of its days; reading adds up those of all
+    batches, so nothing is dropped and nothing waits in memory for late rows.
     """
-    use_disk_backed_state(spark)
-    dated = ratings_stream(spark, source, files_per_trigger).where(F.col("ts").isNotNull()).withColumn(
-        "day", epoch_day(F.col("ts")))
-    daily = dated.groupBy("day", "movie_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"),
-        F.count("rating").alias("n_rated"))
-    return _run_updates(daily, out_root, ["day", "movie_id"]).select(
-        "day", "movie_id", "n", (F.col("rating_sum") / F.col("n_rated")).alias("avg_rating"))
+    def daily(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("ts").isNotNull()).groupBy(epoch_day(F.col("ts")).alias("day"), "movie_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"), F.count("rating").alias("n_rated"))
+
+    parts = _run_parts(ratings_stream(spark, source, files_per_trigger), daily, out_root)
+    return (parts.dropDuplicates(["day", "movie_id", "batch"]).groupBy("day", "movie_id")
+            .agg(F.sum("n").alias("n"), (F.sum("rating_sum") / F.sum("n_rated")).alias("avg_rating")))
 
 
 def running_sittings(spark: SparkSession, source: str, out_root: str, gap: int = GAP_SECONDS,

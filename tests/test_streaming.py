@@ -151,7 +151,7 @@ def test_registered_watermarked_job(spark, small_dir):
     assert counts.where("n < 1").count() == 0
 
 
-@pytest.mark.parametrize("run", [rs.running_latest_ratings])
+@pytest.mark.parametrize("run", [rs.running_latest_ratings, rs.running_daily_movie_counts])
 def test_no_state_is_kept_for_earlier_ratings(spark, small_dir, run):
     out = tempfile.mkdtemp(prefix="stream-")
     assert run(spark, f"{small_dir}/ratings.parquet", out).count() > 0
