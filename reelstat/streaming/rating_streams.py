@@ -45,10 +45,15 @@ def ratings_stream(spark: SparkSession, path: str, files_per_trigger: int | None
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without these, every write first looks its key up to count the keys, and every batch uploads whole files of state.
+_ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep large keyed state (one entry per rating pair) in RocksDB on local disk.
+    """Keep large keyed state (one entry per hour and movie) in RocksDB on local disk.
 
     The default state store holds every key in executor memory.  A provider
     the session already names is left alone; the choice is recorded in each
@@ -58,6 +63,9 @@ def use_disk_backed_state(spark: SparkSession) -> None:
                                                  "org.apache.spark.sql.execution.streaming.state."
                                                  "HDFSBackedStateStoreProvider"):
         spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    for name, value in _ROCKSDB_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -165,8 +173,10 @@ def watermarked_hourly_counts(spark: SparkSession, source: str, out_root: str, d
     """Hourly ratings per movie by event time; rows later than the watermark are dropped.
 
     Windows are emitted once the watermark passes their end (append mode) to
-    a file sink, whose own log makes the output exactly-once.
+    a file sink, whose own log makes the output exactly-once.  Until then each
+    hour and movie is an entry of the state, so it is kept in RocksDB.
     """
+    use_disk_backed_state(spark)
     timed = ratings_stream(spark, source, files_per_trigger).where(F.col("ts").isNotNull()).withColumn(
         "event_time", F.timestamp_seconds("ts"))
     hourly = (timed.withWatermark("event_time", delay)

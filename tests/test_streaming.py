@@ -156,3 +156,11 @@ def test_no_state_is_kept_for_earlier_ratings(spark, small_dir, run):
     out = tempfile.mkdtemp(prefix="stream-")
     assert run(spark, f"{small_dir}/ratings.parquet", out).count() > 0
     assert "offsets" in os.listdir(f"{out}/checkpoint") and "state" not in os.listdir(f"{out}/checkpoint")
+
+
+def test_hourly_counts_keep_their_state_on_disk(spark, small_dir):
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    out = tempfile.mkdtemp(prefix="stream-")
+    rs.watermarked_hourly_counts(spark, f"{small_dir}/ratings.parquet", out)
+    with open(f"{out}/checkpoint/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
