@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import epoch_day, genre_pieces, release_year
@@ -16,21 +16,39 @@ def ratings_rollup(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     movies without year or genre and ratings without time.  A rating counts once
     for each genre of its movie at levels 2 and 3, and once at the others, so
     genres may add up to more than their year.
+
+    Ratings move once, to the task of their user.  There each user is marked
+    once in every group of every level, so that users can be added up like
+    ratings, and only the sums per year, genre and month are left to roll up.
     """
-    catalogue = movies.select("movie_id", release_year(F.col("title")).alias("year"),
-                              F.posexplode_outer(genre_pieces(F.col("genres"))).alias("nth", "genre"))
+    catalogue = movies.select("movie_id", release_year(F.col("title")).alias("year"), genre_pieces(F.col("genres")).alias("genres"))
     rated = ratings.where("rating is not null").select(
         "movie_id", "user_id", "rating", F.trunc(epoch_day(F.col("ts")), "month").alias("month"))
-    # A user's ratings of one movie in one month become one row before genres multiply them.
-    summed = rated.groupBy("movie_id", "user_id", "month").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    rows = summed.join(catalogue, "movie_id").withColumn("once", F.coalesce(F.col("nth"), F.lit(0)) == 0)
+    by_user = rated.join(catalogue, "movie_id").select("user_id", "year", "genres", "month", "rating").repartition("user_id")
+    rows = by_user.select("user_id", "year", "month", "rating", F.posexplode_outer("genres").alias("nth", "genre"))
+    once = F.coalesce(F.col("nth"), F.lit(0)) == 0
+    own = rows.groupBy("user_id", "year", "genre", "month").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("total"),
+        F.count_if(once).alias("n_once"), F.sum(F.when(once, F.col("rating"))).alias("total_once"))
+    before = F.lag(F.struct("year", "genre")).over(Window.partitionBy("user_id").orderBy("year", "genre", "month"))
+    own = own.withColumn("before", before)
+    new_user = F.col("before").isNull()
+    new_in_year = new_user | ~F.col("before.year").eqNullSafe(F.col("year"))
+    new_in_genre = new_in_year | ~F.col("before.genre").eqNullSafe(F.col("genre"))
+    known = F.col("user_id").isNotNull()
+    sums = own.groupBy("year", "genre", "month").agg(
+        *(F.sum(c).alias(c) for c in ("n", "total", "n_once", "total_once")),
+        F.count_if(known & new_user).alias("users_0"), F.count_if(known & new_in_year).alias("users_1"),
+        F.count_if(known & new_in_genre).alias("users_2"), F.count_if(known).alias("users_3"))
+
     year, genre, month = F.col("year"), F.col("genre"), F.col("month")
-    by_genre = F.grouping(genre) == 0
-    count = F.when(by_genre, F.sum("n")).otherwise(F.sum(F.when(F.col("once"), F.col("n"))))
-    total = F.when(by_genre, F.sum("total")).otherwise(F.sum(F.when(F.col("once"), F.col("total"))))
-    return (rows.groupingSets([[year, genre, month], [year, genre], [year], []], year, genre, month)
-            .agg((3 - F.grouping(year) - F.grouping(genre) - F.grouping(month)).cast("int").alias("level"),
-                 count.alias("n_ratings"), F.count_distinct("user_id").alias("n_users"), (total / count).alias("avg_rating"))
+    level = 3 - F.grouping(year) - F.grouping(genre) - F.grouping(month)
+    count = F.when(level >= 2, F.sum("n")).otherwise(F.sum("n_once"))
+    total = F.when(level >= 2, F.sum("total")).otherwise(F.sum("total_once"))
+    users = F.when(level == 3, F.sum("users_3")).when(level == 2, F.sum("users_2")).when(
+        level == 1, F.sum("users_1")).otherwise(F.sum("users_0"))
+    return (sums.groupingSets([[year, genre, month], [year, genre], [year], []], year, genre, month)
+            .agg(level.cast("int").alias("level"), count.alias("n_ratings"), users.alias("n_users"), (total / count).alias("avg_rating"))
             .where("n_ratings > 0").select("level", "year", "genre", "month", "n_ratings", "n_users", "avg_rating"))
 
 
