@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import math
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from reelstat.functions.columns import dot
 from reelstat.operators import model as als
 from reelstat.plans import recommender
-from reelstat.session import fresh_work_dir
+from reelstat.session import drop_unused_shuffle_files, fresh_work_dir
 from reelstat.sources.tables import read_movies, read_profiles, read_ratings
 
 
@@ -133,3 +135,20 @@ def test_training_drops_the_shuffle_files_of_earlier_iterations(spark, monkeypat
     monkeypatch.setattr(als.ALS, "fit", lambda self, data: intervals.append(self.getCheckpointInterval()) or fit(self, data))
     als.train(rows, rank=2, iterations=2, blocks=2)
     assert intervals == [1] and spark.sparkContext.getCheckpointDir()
+
+
+def test_training_reads_written_rows_and_a_saved_model_keeps_no_shuffle_files(spark, small_dir, monkeypatch):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    count = lambda: sum(len(glob.glob(f"{folder}/*/shuffle_*.data")) for folder in folders)
+    drop_unused_shuffle_files(spark)
+    time.sleep(3)
+    before, read, fit = count(), [], als.ALS.fit
+    monkeypatch.setattr(als.ALS, "fit", lambda self, data: read.append(len(data.inputFiles())) or fit(self, data))
+    rows = read_ratings(spark, small_dir).where("rating is not null")
+    model = als.train_and_save(rows, fresh_work_dir(spark, "saved-model"), rank=2, iterations=2, blocks=4)
+    deadline = time.time() + 20
+    while count() > before and time.time() < deadline:
+        drop_unused_shuffle_files(spark)
+        time.sleep(0.5)
+    assert count() <= before and read == [4]
+    assert model.rank == 2 and als.predict(model, rows).count() == rows.count()
